@@ -13,7 +13,7 @@ from millrace.plans.sql_parts import curated_cte, gold_select, machines_cte, ts
 _C = curated_cte()
 _M = machines_cte()
 _TIMED = "t AS (SELECT * FROM c WHERE timestamp IS NOT NULL)"
-_FINITE = "(NOT isnan(temperature_celsius) AND NOT isinf(temperature_celsius))"
+_FINITE = "isfinite(temperature_celsius)"
 
 MACHINE_DAILY_SUMMARY_SQL = f"""
 WITH {_C}, {_TIMED},
@@ -80,7 +80,7 @@ WITH {_C},
 v AS (SELECT machine_id, temperature_celsius AS x,
              row_number() OVER (PARTITION BY machine_id ORDER BY temperature_celsius) AS rn,
              count(*) OVER (PARTITION BY machine_id) AS n
-      FROM c WHERE NOT isnan(temperature_celsius))
+      FROM c WHERE isfinite(temperature_celsius) OR isinf(temperature_celsius))
 SELECT machine_id, max(n)::BIGINT AS n,
        max(x) FILTER (WHERE rn = (50 * n + 99) // 100) AS p50,
        max(x) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95,
@@ -105,7 +105,7 @@ THRESHOLD_CROSSINGS_SQL = f"""
 WITH {_C}, {_TIMED}
 SELECT machine_id, date_trunc('hour', timestamp) AS hour, count(*)::BIGINT AS above,
        min(timestamp) AS first_above, max(temperature_celsius) AS peak
-FROM t WHERE temperature_celsius > 150.0 AND NOT isnan(temperature_celsius) GROUP BY ALL"""
+FROM t WHERE temperature_celsius > 150.0 AND (isfinite(temperature_celsius) OR isinf(temperature_celsius)) GROUP BY ALL"""
 
 _LAGGED = f"""
 p AS (SELECT machine_id, timestamp, status,
