@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.schemas import READING_COLUMNS
@@ -57,4 +58,6 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
     else:
         cols = columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-    return reader.schema(schema).option("enforceSchema", "false").csv(path)
+    df = reader.schema(schema).option("enforceSchema", "false").csv(path)
+    # An empty field and an empty quoted value both mean "no value".
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in cols])
