@@ -17,6 +17,7 @@ from millrace.functions.parsing import is_finite
 from millrace.functions.time import time_bucket
 from millrace.operators.grid import ticks_between, time_grid
 from millrace.operators.metrics import ERROR_STATUS, OVERHEAT_THRESHOLD, gold_metrics
+from millrace.operators.smoothing import ewma
 from millrace.operators.sequence import (
     carry_backward,
     carry_forward,
@@ -427,6 +428,18 @@ def rolling_temperature_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailing_hour_stats(_curated(spark, tables_dir))
 
 
+def smoothed_temperatures(readings: DataFrame, alpha: float = 0.2) -> DataFrame:
+    """EWMA of each machine's temperatures in time order; NULL times and NaN left out."""
+    t = F.col("temperature_celsius")
+    kept = _timed(readings).where(t.isNotNull() & ~F.isnan(t))
+    return ewma(kept, "temperature_celsius", alpha)
+
+
+def ewma_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's temperature series smoothed with an EWMA (alpha 0.2)."""
+    return smoothed_temperatures(_curated(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Schedules, resampling and completeness
 # ---------------------------------------------------------------------------

@@ -216,3 +216,14 @@ SELECT coalesce(e.machine_id, a.machine_id) AS machine_id, coalesce(e.hour, a.ho
        coalesce(e.expected, 0)::BIGINT AS expected, coalesce(a.actual, 0)::BIGINT AS actual,
        CASE WHEN coalesce(e.expected, 0) > 0 THEN coalesce(a.actual, 0) / e.expected END AS completeness
 FROM e FULL OUTER JOIN a ON e.machine_id = a.machine_id AND e.hour = a.hour"""
+
+EWMA_TEMPERATURE_SQL = f"""
+WITH RECURSIVE {_C},
+t AS (SELECT machine_id, timestamp, temperature_celsius AS x,
+             row_number() OVER (PARTITION BY machine_id ORDER BY timestamp) AS rn
+      FROM c WHERE timestamp IS NOT NULL AND (isfinite(temperature_celsius) OR isinf(temperature_celsius))),
+r AS (SELECT machine_id, rn, timestamp, x, x AS e FROM t WHERE rn = 1
+      UNION ALL
+      SELECT t.machine_id, t.rn, t.timestamp, t.x, 0.2 * t.x + 0.8 * r.e
+      FROM r JOIN t ON t.machine_id = r.machine_id AND t.rn = r.rn + 1)
+SELECT machine_id, timestamp, x AS temperature_celsius, e AS ewma FROM r"""
