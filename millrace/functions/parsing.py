@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space (space, tab, line breaks, form feed).
-_EDGE_WHITESPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a text: space, tab, LF, VT, FF, CR.
+_WHITESPACE_CHARS = " \t\n\u000b\f\r"
 # A plain decimal number with optional sign and exponent: 12, -3.5, .5, 1e3.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Not-a-number and infinities, any case, optional sign.
-_NAN_TEXT = r"^[+-]?nan$"
-_POS_INF_TEXT = r"^\+?inf(inity)?$"
-_NEG_INF_TEXT = r"^-inf(inity)?$"
+_NAN_TEXT = r"(?i)^[+-]?nan$"
+_POS_INF_TEXT = r"(?i)^\+?inf(inity)?$"
+_NEG_INF_TEXT = r"(?i)^-inf(inity)?$"
 # yyyy-MM-dd, T or space, HH:mm:ss, optional fraction, optional Z.
 _READING_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
 
@@ -30,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove white space at both ends of a text."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove white space (space, tab, line breaks, vertical tab, form feed) at both ends."""
+    return F.btrim(_col(c), F.lit(_WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -40,14 +40,17 @@ def is_blank(c: Column | str) -> Column:
 
 
 def parse_measure(c: Column | str) -> Column:
-    """Text -> DOUBLE: the number the trimmed text denotes, NaN/inf spelled out, else NULL."""
+    """Text -> DOUBLE: the number the trimmed text denotes, NaN/inf spelled out, else NULL.
+
+    The common case (a plain decimal) costs one regular-expression match;
+    the spelled-out specials are only tried when it fails.
+    """
     text = strip_whitespace(c)
-    lowered = F.lower(text)
     return (
-        F.when(lowered.rlike(_NAN_TEXT), F.lit(float("nan")))
-        .when(lowered.rlike(_POS_INF_TEXT), F.lit(float("inf")))
-        .when(lowered.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
-        .when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+        F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+        .when(text.rlike(_NAN_TEXT), F.lit(float("nan")))
+        .when(text.rlike(_POS_INF_TEXT), F.lit(float("inf")))
+        .when(text.rlike(_NEG_INF_TEXT), F.lit(float("-inf")))
         .otherwise(F.lit(None).cast("double"))
     )
 
@@ -60,7 +63,7 @@ def parse_timestamp(c: Column | str) -> Column:
     The text is read as UTC whatever the session time zone.
     """
     text = strip_whitespace(c)
-    as_utc = F.concat(F.regexp_replace(text, "Z$", ""), F.lit("Z"))
+    as_utc = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_READING_TIME), as_utc.try_cast("timestamp")).otherwise(
         F.lit(None).cast("timestamp")
     )
