@@ -59,21 +59,28 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                name: str, unit: str = "day") -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one."""
+                 name: str, unit: str = "day") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
+
+    NULL values are skipped; the sum is NULL until the key has a non-NULL value.
+    """
     data = _with_bucket(df, order[0], unit)
     local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    data = data.withColumn("_seq_local", F.sum(value).over(local_w))
-    totals = data.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_seq_total"))
+    data = data.withColumn("_seq_local", F.coalesce(F.sum(value).over(local_w), F.lit(0))).withColumn(
+        "_seq_nlocal", F.count(value).over(local_w))
+    totals = data.groupBy(*keys, _BUCKET).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_seq_total"),
+                                              F.count(value).alias("_seq_n"))
     before_w = (Window.partitionBy(*keys).orderBy(_BUCKET)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn(
-        "_seq_offset", F.coalesce(F.sum("_seq_total").over(before_w), F.lit(0))
-    ).drop("_seq_total")
+    offsets = totals.select(
+        *keys, _BUCKET,
+        F.coalesce(F.sum("_seq_total").over(before_w), F.lit(0)).alias("_seq_offset"),
+        F.coalesce(F.sum("_seq_n").over(before_w), F.lit(0)).alias("_seq_noffset"))
     joined = data.join(offsets, keys + [_BUCKET], "left")
-    return joined.withColumn(name, F.col("_seq_local") + F.col("_seq_offset")).drop(
-        "_seq_local", "_seq_offset", _BUCKET
+    seen = F.col("_seq_nlocal") + F.col("_seq_noffset") > 0
+    return joined.withColumn(name, F.when(seen, F.col("_seq_local") + F.col("_seq_offset"))).drop(
+        "_seq_local", "_seq_nlocal", "_seq_offset", "_seq_noffset", _BUCKET
     )
 
 

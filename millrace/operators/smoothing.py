@@ -2,7 +2,7 @@
 
 The recurrence e_k = a x_k + (1 - a) e_(k-1) is sequential, so it cannot be
 a window aggregate.  Instead of running it over a machine's whole history
-in one task, the history is cut into (machine, day) chunks:
+in one task, the history is cut into (machine, week) chunks:
 
 1. each chunk runs the recurrence from its own first value (pandas, one
    task per group of chunks), giving local values e'_j at positions j;
@@ -11,7 +11,8 @@ in one task, the history is cut into (machine, day) chunks:
    E_c = e'_last + (1 - a)^m_c * (E_(c-1) - first_c);
 3. each row is corrected exactly: e_j = e'_j + (1 - a)^j * (E_(c-1) - first_c).
 
-A busy machine's rows are spread over as many tasks as it has days.
+A busy machine's rows are spread over as many tasks as it has weeks; the
+chunk unit trades per-group overhead against the largest chunk's size.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _CARRY_SCHEMA = "machine_id string, _chunk timestamp, _carry double"
 
 
 def ewma(readings: DataFrame, value: str = "temperature_celsius", alpha: float = 0.2,
-         unit: str = "day") -> DataFrame:
+         unit: str = "week") -> DataFrame:
     """Per machine in time order: the EWMA of ``value`` (first value starts the average)."""
     decay = 1.0 - alpha
     rows = readings.select("machine_id", "timestamp", F.col(value).alias("temperature_celsius"))

@@ -42,7 +42,7 @@ def distinct_machines(raw: DataFrame, machines: DataFrame) -> DataFrame:
 def approx_distinct_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reporting machines per site and hour."""
     use_utc(spark)
-    return distinct_machines(load(spark, tables_dir, "raw_readings"), load(spark, tables_dir, "machines"))
+    return distinct_machines(load(spark, tables_dir, "raw_readings", spread=True), load(spark, tables_dir, "machines"))
 
 
 def quantiles(readings: DataFrame, probs: dict[str, float]) -> DataFrame:
@@ -79,7 +79,7 @@ def top_error_machines(raw: DataFrame, k: int = 20, floor_share: float = 0.001)
 def approx_top_error_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines with the most ERROR readings over all landed rows."""
     use_utc(spark)
-    return top_error_machines(load(spark, tables_dir, "raw_readings"))
+    return top_error_machines(load(spark, tables_dir, "raw_readings", spread=True))
 
 
 def sampled_hourly_means(silver: DataFrame, fraction: float = 0.10,

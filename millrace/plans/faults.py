@@ -203,5 +203,5 @@ def export_landing(df: DataFrame, folder: str) -> DataFrame:
 def csv_landing_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw readings landed as CSV in a new folder and read back with every column as text."""
     use_utc(spark)
-    raw = load(spark, tables_dir, "raw_readings")
+    raw = load(spark, tables_dir, "raw_readings", spread=True)
     return export_landing(raw, fresh_location(spark, "landing-csv"))

@@ -86,7 +86,7 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     path = fresh_location(spark, "silver")
     write_silver_snapshot(load(spark, tables_dir, "curated_readings"), path)
-    merge_into_silver(spark, path, cleaned_batch(load(spark, tables_dir, "raw_readings"), RUN_AT))
+    merge_into_silver(spark, path, cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True), RUN_AT))
     return read_silver_snapshot(spark, path)
 
 
@@ -139,7 +139,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     curated = load(spark, tables_dir, "curated_readings")
     write_silver_snapshot(curated, silver_path)
     write_gold(to_gold(curated, at=RUN_AT), gold_path)
-    new_rows = cleaned_batch(load(spark, tables_dir, "raw_readings"), SECOND_RUN_AT)
+    new_rows = cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True), SECOND_RUN_AT)
     new_path = f"{root}/new-rows"
     overwrite_table(new_rows, new_path)
     new_rows = read_table(spark, new_path)

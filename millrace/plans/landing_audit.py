@@ -32,7 +32,7 @@ _RAW_COLUMNS = READING_COLUMNS + ["source_file", "landed_at"]
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return load(spark, tables_dir, "raw_readings")
+    return load(spark, tables_dir, "raw_readings", spread=True)
 
 
 def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:

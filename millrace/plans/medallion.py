@@ -139,7 +139,7 @@ def layer_row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every landed row of ``raw_readings`` to a new bronze table; return bronze."""
     use_utc(spark)
-    raw = load(spark, tables_dir, "raw_readings")
+    raw = load(spark, tables_dir, "raw_readings", spread=True)
     path = fresh_location(spark, "bronze")
     append_table(to_bronze(raw, at=RUN_AT), path)
     return read_table(spark, path)
@@ -148,7 +148,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land raw rows in bronze, rebuild silver from the whole bronze table; return silver."""
     use_utc(spark)
-    raw = load(spark, tables_dir, "raw_readings")
+    raw = load(spark, tables_dir, "raw_readings", spread=True)
     bronze_path = fresh_location(spark, "bronze")
     silver_path = fresh_location(spark, "silver")
     append_table(to_bronze(raw, at=RUN_AT), bronze_path)
@@ -168,7 +168,7 @@ def gold_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medallion_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole pipeline from ``raw_readings`` into three new tables; rows per layer."""
-    raw = load(spark, tables_dir, "raw_readings")
+    raw = load(spark, tables_dir, "raw_readings", spread=True)
     root = fresh_location(spark, "medallion")
     return run_pipeline(spark, raw, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
                         at=RUN_AT)
@@ -176,7 +176,7 @@ def medallion_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of raw, bronze, silver and gold after one pipeline run from empty tables."""
-    raw = load(spark, tables_dir, "raw_readings")
+    raw = load(spark, tables_dir, "raw_readings", spread=True)
     root = fresh_location(spark, "layers")
     run_pipeline(spark, raw, f"{root}/bronze", f"{root}/silver", f"{root}/gold", at=RUN_AT)
     return layer_row_counts({

@@ -19,8 +19,6 @@ from millrace.operators.grid import ticks_between, time_grid
 from millrace.operators.metrics import ERROR_STATUS, OVERHEAT_THRESHOLD, gold_metrics
 from millrace.operators.smoothing import ewma
 from millrace.operators.sequence import (
-    carry_backward,
-    carry_forward,
     previous_row,
     running_sum,
     sessions,
@@ -41,8 +39,6 @@ from millrace.sources.inputs import load
 HOUR_US = 3_600_000_000
 # Percentile levels are taken as multiples of 1/10000 so ranks are exact.
 _RANK_DENOMINATOR = 10_000
-_RESAMPLED_TYPE = ("struct<temperature_celsius:double,vibration_ms2:double,pressure_bar:double,"
-                   "status:string,source_at:timestamp>")
 
 
 def _instant(text: str):
@@ -461,28 +457,57 @@ def _reporting_registry(readings: DataFrame, machines: DataFrame) -> DataFrame:
     return machines.join(seen, "machine_id", "left_semi")
 
 
-def resample_last(readings: DataFrame, machines: DataFrame, start: str, end: str) -> DataFrame:
-    """Each machine's tick grid with the last reading at or before each tick (as-of join).
+def covered_ticks(readings: DataFrame, machines: DataFrame, start: str, end: str) -> DataFrame:
+    """Each grid tick with the reading at or before it and the reading after it.
 
-    Ticks and readings are unioned and scanned in time order per
-    (machine, day); a reading at exactly a tick's time counts for it.
+    A reading covers the ticks from its own time up to (not including) the
+    next reading of its machine; ticks before a machine's first reading are
+    covered by nothing.  The grid is never materialised on its own: each
+    interval between consecutive readings explodes into the ticks it covers,
+    so the work is proportional to the output.  Columns: machine_id,
+    tick_at, ``r0`` (struct of the reading at or before, NULL if none) and
+    ``r1`` (struct of the next reading, NULL if none).
     """
-    grid = machine_schedule(_reporting_registry(readings, machines), start, end)
-    value = F.struct("temperature_celsius", "vibration_ms2", "pressure_bar", "status",
-                     F.col("timestamp").alias("source_at"))
-    reads = _timed(readings).join(grid.select("machine_id").distinct(), "machine_id", "left_semi")
-    events = (
-        reads.select("machine_id", F.col("timestamp").alias("t"), F.lit(0).alias("kind"),
-                     value.alias("v"))
-        .unionByName(grid.select("machine_id", F.col("tick_at").alias("t"), F.lit(1).alias("kind"),
-                                 F.lit(None).cast(_RESAMPLED_TYPE).alias("v")))
-    )
-    filled = carry_forward(events, ["machine_id"], ["t", "kind"], "v", "last")
-    ticks = filled.where(F.col("kind") == 1)
+    reg = _reporting_registry(readings, machines).select("machine_id", "interval_ms")
+    timed = _timed(readings).join(reg.select("machine_id"), "machine_id", "left_semi")
+    point = F.struct("timestamp", "temperature_celsius", "vibration_ms2", "pressure_bar", "status")
+    paired = previous_row(timed, ["machine_id"], ["timestamp"],
+                          ["temperature_celsius", "vibration_ms2", "pressure_bar", "status"])
+    prev_point = F.struct(*[F.col(f"prev_{c}").alias(c) for c in
+                            ("timestamp", "temperature_celsius", "vibration_ms2", "pressure_bar", "status")])
+    body = paired.where(F.col("prev_timestamp").isNotNull()).select(
+        "machine_id", prev_point.alias("r0"), point.alias("r1"))
+    ends = timed.groupBy("machine_id").agg(F.min_by(point, "timestamp").alias("first"),
+                                           F.max_by(point, "timestamp").alias("last"))
+    null_point = F.lit(None).cast(paired.select(prev_point.alias("p")).schema["p"].dataType)
+    head = ends.select("machine_id", null_point.alias("r0"), F.col("first").alias("r1"))
+    tail = ends.select("machine_id", F.col("last").alias("r0"), null_point.alias("r1"))
+    intervals = body.unionByName(head).unionByName(tail).join(reg, "machine_id")
+
+    s_us = F.unix_micros(_instant(start))
+    e_us = F.unix_micros(_instant(end))
+    step = F.col("interval_ms") * F.lit(1000)
+    n = F.ceil((e_us - s_us) / step)
+    lo = F.when(F.col("r0").isNull(), F.lit(0)).otherwise(
+        F.greatest(F.lit(0), F.ceil((F.unix_micros("r0.timestamp") - s_us) / step)))
+    hi = F.when(F.col("r1").isNull(), n).otherwise(
+        F.least(n, F.ceil((F.unix_micros("r1.timestamp") - s_us) / step)))
+    bounded = intervals.select("machine_id", "r0", "r1", step.alias("_step"),
+                               lo.cast("bigint").alias("_lo"), hi.cast("bigint").alias("_hi"))
+    ticks = bounded.where(F.col("_hi") > F.col("_lo")).withColumn(
+        "_k", F.explode(F.sequence("_lo", F.col("_hi") - F.lit(1))))
+    return ticks.select("machine_id", F.timestamp_micros(s_us + F.col("_k") * F.col("_step")).alias("tick_at"),
+                        "r0", "r1")
+
+
+def resample_last(readings: DataFrame, machines: DataFrame, start: str, end: str) -> DataFrame:
+    """Each machine's tick grid with the last reading at or before each tick (as-of join)."""
+    ticks = covered_ticks(readings, machines, start, end)
     return ticks.select(
-        "machine_id", F.col("t").alias("tick_at"),
-        *[F.col("last").getField(c).alias(c) for c in
-          ("temperature_celsius", "vibration_ms2", "pressure_bar", "status", "source_at")])
+        "machine_id", "tick_at",
+        *[F.col("r0").getField(c).alias(c) for c in
+          ("temperature_celsius", "vibration_ms2", "pressure_bar", "status")],
+        F.col("r0.timestamp").alias("source_at"))
 
 
 def resample_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,27 +518,13 @@ def resample_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interpolate_ticks(readings: DataFrame, machines: DataFrame, start: str, end: str) -> DataFrame:
     """Temperature at each tick, linearly interpolated between neighbouring readings."""
-    grid = machine_schedule(_reporting_registry(readings, machines), start, end)
-    point = F.struct(F.col("timestamp").alias("t"), F.col("temperature_celsius").alias("v"))
-    reads = _timed(readings).join(grid.select("machine_id").distinct(), "machine_id", "left_semi")
-    events = (
-        reads.select("machine_id", F.col("timestamp").alias("t"), F.lit(0).alias("kind"),
-                     point.alias("p"))
-        .unionByName(grid.select("machine_id", F.col("tick_at").alias("t"), F.lit(1).alias("kind"),
-                                 F.lit(None).cast("struct<t:timestamp,v:double>").alias("p")))
-    )
-    before = carry_forward(events, ["machine_id"], ["t", "kind"], "p", "before")
-    both = carry_backward(before, ["machine_id"], ["t", "kind"], "p", "after")
-    ticks = both.where(F.col("kind") == 1)
-    t0, v0 = F.col("before.t"), F.col("before.v")
-    t1, v1 = F.col("after.t"), F.col("after.v")
-    exact = t0.isNotNull() & (t0 == F.col("t"))
-    span = F.unix_micros(t1) - F.unix_micros(t0)
-    frac = (F.unix_micros("t") - F.unix_micros(t0)) / span
-    value = (F.when(exact, v0)
-             .when(t0.isNotNull() & t1.isNotNull(), v0 + (v1 - v0) * frac))
-    return ticks.select("machine_id", F.col("t").alias("tick_at"), value.alias("temperature"),
-                        (~exact).alias("filled"))
+    ticks = covered_ticks(readings, machines, start, end)
+    t0, v0 = F.col("r0.timestamp"), F.col("r0.temperature_celsius")
+    t1, v1 = F.col("r1.timestamp"), F.col("r1.temperature_celsius")
+    exact = F.coalesce(t0 == F.col("tick_at"), F.lit(False))
+    frac = (F.unix_micros("tick_at") - F.unix_micros(t0)) / (F.unix_micros(t1) - F.unix_micros(t0))
+    value = F.when(exact, v0).when(t0.isNotNull() & t1.isNotNull(), v0 + (v1 - v0) * frac)
+    return ticks.select("machine_id", "tick_at", value.alias("temperature"), (~exact).alias("filled"))
 
 
 def gap_fill_interpolation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``{tables_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def load(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``{tables_dir}/{name}.parquet``.
+
+    With ``spread``, an input that scans as fewer splits than the cluster
+    has cores (a few large row groups) is first hash-partitioned over all
+    its columns, so per-row work such as text parsing runs on every core.
+    Inputs made of many files are left as they are.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` over all columns when it has too few partitions.
+
+    Hashing on the row's own values (not round-robin) keeps the placement
+    deterministic if a task is retried.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target * 2, *[F.col(c) for c in df.columns])
