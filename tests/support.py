@@ -26,7 +26,7 @@ def _norm(v):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None
@@ -70,15 +70,41 @@ def spark_rows(df) -> pd.DataFrame:
     return df.toPandas()
 
 
+def _split(row):
+    key = tuple(v for v in row if not isinstance(v, float))
+    nums = tuple(v for v in row if isinstance(v, float))
+    return key, nums
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def same_rows(g: Counter, w: Counter) -> tuple[list, list]:
+    """Multiset comparison: exact on non-float values, relative 1e-9 on floats."""
+    if g == w:
+        return [], []
+    groups: dict = {}
+    for side, rows in ((0, g), (1, w)):
+        for row, n in rows.items():
+            key, nums = _split(row)
+            groups.setdefault(key, ([], []))[side].extend([nums] * n)
+    extra, missing = [], []
+    for key, (left, right) in groups.items():
+        left, right = sorted(left), sorted(right)
+        if len(left) != len(right) or not all(_close(a, b) for a, b in zip(left, right)):
+            extra.append((key, left[:3]))
+            missing.append((key, right[:3]))
+    return extra, missing
+
+
 def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
     got = spark_rows(spark_df)
     want = duckdb_rows(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
-    if g != w:
-        extra = list((g - w).items())[:5]
-        missing = list((w - g).items())[:5]
+    extra, missing = same_rows(rows_of(got), rows_of(want))
+    if extra or missing:
         raise AssertionError(
-            f"rows differ: got {sum(g.values())} want {sum(w.values())}\n"
-            f"only in Spark: {extra}\nonly in DuckDB: {missing}"
+            f"rows differ: got {len(got)} want {len(want)}\n"
+            f"only in Spark: {extra[:5]}\nonly in DuckDB: {missing[:5]}"
         )
