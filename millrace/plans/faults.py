@@ -26,7 +26,7 @@ from millrace.operators.sampling import (
 from millrace.plans.medallion import to_bronze, to_silver
 from millrace.plans.params import LANDING_START, RUN_AT
 from millrace.schemas import READING_COLUMNS
-from millrace.session import checkpoint_root, fresh_location, use_utc
+from millrace.session import fresh_location, materialise, use_utc
 from millrace.sources.csv import read_raw_csv, write_raw_csv
 from millrace.sources.inputs import load
 
@@ -48,9 +48,8 @@ def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise an intermediate result in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise an intermediate result once in the shared checkpoint folder."""
+    return materialise(df, "faults")
 
 
 def seeded_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millrace.plans.medallion import to_bronze, to_gold, to_silver
 from millrace.plans.params import BACKFILL_END, BACKFILL_START, RUN_AT, SECOND_RUN_AT
 from millrace.schemas import BRONZE, GOLD_COLUMNS, SNAPSHOT_COLUMNS
-from millrace.session import fresh_location, use_utc
+from millrace.session import fresh_location, materialise, use_utc
 from millrace.sources.inputs import load
 from millrace.sources.tables import append_table, overwrite_table, read_table, table_exists
 
@@ -60,13 +60,21 @@ def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return kept.select(*SNAPSHOT_COLUMNS).unionByName(new.select(*SNAPSHOT_COLUMNS))
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a table written once in the shared checkpoint folder."""
+    return materialise(df, "batch")
+
+
 def merge_into_silver(spark: SparkSession, path: str, new_rows: DataFrame) -> int:
     """Upsert cleaned rows into the stored snapshot by (machine_id, timestamp).
 
-    Only the reading-date partitions holding new keys are rewritten.
-    Returns rows written.
+    Only the reading-date partitions holding new keys are rewritten.  The
+    batch is used three times (touched days, keys to replace, rows to add),
+    so it is materialised once in the shared checkpoint folder.  Returns
+    rows written.
     """
-    new = new_rows.select(*SNAPSHOT_COLUMNS).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
+    new = _materialised(new_rows.select(*SNAPSHOT_COLUMNS)).withColumn(
+        SILVER_PARTITION, F.to_date("timestamp"))
     touched = new.select(SILVER_PARTITION).distinct()
     stored = read_table(spark, path)
     in_touched = stored.join(touched, stored[SILVER_PARTITION].eqNullSafe(touched[SILVER_PARTITION]),
@@ -139,10 +147,8 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     curated = load(spark, tables_dir, "curated_readings")
     write_silver_snapshot(curated, silver_path)
     write_gold(to_gold(curated, at=RUN_AT), gold_path)
-    new_rows = cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True), SECOND_RUN_AT)
-    new_path = f"{root}/new-rows"
-    overwrite_table(new_rows, new_path)
-    new_rows = read_table(spark, new_path)
+    new_rows = _materialised(cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True),
+                                           SECOND_RUN_AT))
     merge_into_silver(spark, silver_path, new_rows)
     refresh_gold(spark, gold_path, read_silver_snapshot(spark, silver_path), new_rows, SECOND_RUN_AT)
     return read_gold(spark, gold_path)

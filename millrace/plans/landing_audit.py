@@ -45,17 +45,26 @@ def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """Keys (machine_id, parsed time) delivered more than once with differing values.
 
-    Rows are first reduced per key, value combination and landed file, so
-    the distinct counts run over the reduced rows.
+    A first fixed-width hash aggregate keeps only keys whose rows disagree
+    (the least and greatest 128-bit hash of the value columns differ); the
+    exact variant and file counts then run over those keys' rows alone.
     """
     parsed = parse_readings(raw).where(F.col("machine_id").isNotNull()
                                        & F.col("timestamp").isNotNull())
-    values = F.struct(*[F.col(c) for c in MEASURE_COLUMNS + ["status"]])
-    reduced = parsed.groupBy("machine_id", "timestamp", values.alias("v"), "source_file",
-                             "landed_at").agg(F.count(F.lit(1)).alias("n"))
-    per_key = reduced.groupBy("machine_id", "timestamp").agg(
-        F.sum("n").alias("copies"),
-        F.count_distinct("v").alias("variants"),
+    value_cols = [F.col(c) for c in MEASURE_COLUMNS + ["status"]]
+    hashed = parsed.withColumn("_vh", F.struct(F.xxhash64(*value_cols).alias("a"),
+                                               F.hash(*value_cols).alias("b")))
+    hashed = hashed.withColumn("_h1", F.col("_vh.a")).withColumn("_h2", F.col("_vh.b"))
+    suspects = hashed.groupBy("machine_id", "timestamp").agg(
+        F.min("_h1").alias("lo1"), F.max("_h1").alias("hi1"),
+        F.min("_h2").alias("lo2"), F.max("_h2").alias("hi2"),
+    ).where((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))).select(
+        "machine_id", "timestamp")
+    rows = hashed.join(suspects, ["machine_id", "timestamp"], "left_semi")
+    values = F.struct(*value_cols)
+    per_key = rows.groupBy("machine_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct(values).alias("variants"),
         F.count_distinct("source_file", "landed_at").alias("files"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from millrace.session import checkpoint_root
+from millrace.session import materialise
 
 
 class SchemaDriftError(ValueError):
@@ -103,18 +103,20 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     """Replace a table's rows; returns rows written.
 
     With ``replace_schema=False`` an existing table's schema is enforced.
-    When the plan reads the table it replaces, the batch is first
-    checkpointed into the shared checkpoint folder so the overwrite cannot
-    destroy its own input.  With ``dynamic_partitions`` only the partitions
-    present in the batch are replaced.
+    When a full overwrite's plan reads the table it replaces, the batch is
+    first checkpointed into the shared checkpoint folder so the overwrite
+    cannot destroy its own input.  With ``dynamic_partitions`` only the partitions
+    present in the batch are replaced; it may read the partitions it replaces.
     """
     spark = df.sparkSession
     exists = table_exists(spark, path, fmt)
     if exists and not replace_schema:
         check_same_columns(df.schema, read_table(spark, path, fmt).schema)
-    if exists and _reads_path(df, path):
-        checkpoint_root(spark)
-        df = df.checkpoint(eager=True)
+    if exists and not dynamic_partitions and _reads_path(df, path):
+        # A static overwrite deletes the old files before writing; a dynamic
+        # partition overwrite stages its output and swaps partitions at commit,
+        # after every read has finished, so only the former needs a copy.
+        df = materialise(df, "overwrite-input")
     counted, obs = _counted(df, "overwrite")
     writer = counted.write.format(fmt).mode("overwrite")
     if partition_by:
