@@ -4,16 +4,19 @@ Consecutive-reading logic (previous reading, running counts, carrying the
 last reading forward) normally needs ``Window.partitionBy(machine)``, which
 sends a machine's whole history to one task.  One busy machine can hold a
 large share of all rows, so these operators partition by (key, time bucket)
-instead and stitch the buckets together with a small per-bucket summary:
+instead and stitch the buckets together:
 
-1. a window inside each (key, bucket) partition gives the local answer;
-2. a grouped aggregate gives one summary row per (key, bucket);
-3. a window over the summaries of one key (a few rows per day) carries the
+1. a window inside each (key, bucket) partition gives the local answer and,
+   on the bucket's boundary row, the bucket's summary (its last row, total
+   or last value);
+2. a window over the summaries of one key (a few rows per day) carries the
    state of earlier buckets forward;
-4. rows whose local answer is missing take the carried state, joined on
-   (key, bucket), a join the window's partitioning already satisfies.
+3. rows whose local answer is incomplete take the carried state, joined on
+   (key, bucket), a join the first window's partitioning already satisfies.
 
-The per-bucket summaries grow with keys x days, not with rows.
+The summaries grow with keys x days, not with rows.  The join lets Spark
+decide between broadcast (only under its size threshold) and a shuffle of
+the summaries alone.
 """
 
 from __future__ import annotations
@@ -26,14 +29,26 @@ from millrace.functions.time import time_bucket
 _BUCKET = "_seq_bucket"
 
 
-def _order_value(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-
-
 def _with_bucket(df: DataFrame, time_col: str, unit: str) -> DataFrame:
     return df.withColumn(_BUCKET, time_bucket(F.col(time_col), unit))
 
 
+def _local(keys: list[str], order: list[str]) -> Window:
+    return Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+
+
+def _across(keys: list[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy(_BUCKET)
+
+
+def _is_last(keys: list[str], order: list[str]) -> Column:
+    return F.lead(F.lit(1)).over(_local(keys, order)).isNull()
+
+
+def _is_first(keys: list[str], order: list[str]) -> Column:
+    return F.lag(F.lit(1)).over(_local(keys, order)).isNull()
+
+
 def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
                  prefix: str = "prev_", unit: str = "day") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the key's previous row.
@@ -41,47 +56,39 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
     ``order[0]`` is a non-NULL timestamp; later ``order`` columns break ties.
     The first row of a key gets NULLs.
     """
-    row = F.struct(*[F.col(c).alias(c) for c in order + [c for c in cols if c not in order]])
+    fields = order + [c for c in cols if c not in order]
+    row = F.struct(*[F.col(c).alias(c) for c in fields])
     data = _with_bucket(df, order[0], unit).withColumn("_seq_row", row)
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    data = data.withColumn("_seq_prev", F.lag("_seq_row").over(local_w))
-    summary = data.groupBy(*keys, _BUCKET).agg(
-        F.max_by("_seq_row", _order_value(order)).alias("_seq_last")
-    )
-    carried = summary.withColumn(
-        "_seq_carry", F.lag("_seq_last").over(Window.partitionBy(*keys).orderBy(_BUCKET))
-    ).drop("_seq_last")
+    data = data.withColumn("_seq_prev", F.lag("_seq_row").over(_local(keys, order))).withColumn(
+        "_seq_last", _is_last(keys, order))
+    carried = data.where("_seq_last").select(
+        *keys, _BUCKET, F.lag("_seq_row").over(_across(keys)).alias("_seq_carry"))
     joined = data.join(carried, keys + [_BUCKET], "left")
     prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_carry"))
-    out = joined.withColumns({f"{prefix}{c}": prev.getField(c) for c in order + cols
+    out = joined.withColumns({f"{prefix}{c}": prev.getField(c) for c in fields
                               if f"{prefix}{c}" not in df.columns})
-    return out.drop("_seq_row", "_seq_prev", "_seq_carry", _BUCKET)
+    return out.drop("_seq_row", "_seq_prev", "_seq_last", "_seq_carry", _BUCKET)
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                 name: str, unit: str = "day") -> DataFrame:
+                name: str, unit: str = "day") -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
 
     NULL values are skipped; the sum is NULL until the key has a non-NULL value.
     """
     data = _with_bucket(df, order[0], unit)
-    local_w = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    data = data.withColumn("_seq_local", F.coalesce(F.sum(value).over(local_w), F.lit(0))).withColumn(
-        "_seq_nlocal", F.count(value).over(local_w))
-    totals = data.groupBy(*keys, _BUCKET).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_seq_total"),
-                                              F.count(value).alias("_seq_n"))
-    before_w = (Window.partitionBy(*keys).orderBy(_BUCKET)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
+    upto = _local(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.withColumn("_seq_local", F.coalesce(F.sum(value).over(upto), F.lit(0))).withColumn(
+        "_seq_nlocal", F.count(value).over(upto)).withColumn("_seq_last", _is_last(keys, order))
+    before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = data.where("_seq_last").select(
         *keys, _BUCKET,
-        F.coalesce(F.sum("_seq_total").over(before_w), F.lit(0)).alias("_seq_offset"),
-        F.coalesce(F.sum("_seq_n").over(before_w), F.lit(0)).alias("_seq_noffset"))
+        F.coalesce(F.sum("_seq_local").over(before), F.lit(0)).alias("_seq_offset"),
+        F.coalesce(F.sum("_seq_nlocal").over(before), F.lit(0)).alias("_seq_noffset"))
     joined = data.join(offsets, keys + [_BUCKET], "left")
     seen = F.col("_seq_nlocal") + F.col("_seq_noffset") > 0
     return joined.withColumn(name, F.when(seen, F.col("_seq_local") + F.col("_seq_offset"))).drop(
-        "_seq_local", "_seq_nlocal", "_seq_offset", "_seq_noffset", _BUCKET
-    )
+        "_seq_local", "_seq_nlocal", "_seq_offset", "_seq_noffset", "_seq_last", _BUCKET)
 
 
 def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -89,20 +96,19 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str,
     """Add ``name``: the last non-NULL ``value`` at or before each row (or strictly before)."""
     data = _with_bucket(df, order[0], unit)
     end = Window.currentRow if include_current else -1
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, end)
-    data = data.withColumn("_seq_local", F.last(value, ignorenulls=True).over(local_w))
-    ordering = F.when(F.col(value).isNotNull(), _order_value(order))
-    summary = data.groupBy(*keys, _BUCKET).agg(F.max_by(value, ordering).alias("_seq_last"))
-    before_w = (Window.partitionBy(*keys).orderBy(_BUCKET)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.withColumn(
-        "_seq_carry", F.last("_seq_last", ignorenulls=True).over(before_w)
-    ).drop("_seq_last")
+    local_w = _local(keys, order)
+    data = data.withColumn(
+        "_seq_local", F.last(value, ignorenulls=True).over(
+            local_w.rowsBetween(Window.unboundedPreceding, end))).withColumn(
+        "_seq_whole", F.last(value, ignorenulls=True).over(
+            local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
+        "_seq_last", _is_last(keys, order))
+    before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = data.where("_seq_last").select(
+        *keys, _BUCKET, F.last("_seq_whole", ignorenulls=True).over(before).alias("_seq_carry"))
     joined = data.join(carried, keys + [_BUCKET], "left")
     return joined.withColumn(name, F.coalesce("_seq_local", "_seq_carry")).drop(
-        "_seq_local", "_seq_carry", _BUCKET
-    )
+        "_seq_local", "_seq_whole", "_seq_last", "_seq_carry", _BUCKET)
 
 
 def carry_backward(df: DataFrame, keys: list[str], order: list[str], value: str,
@@ -110,20 +116,19 @@ def carry_backward(df: DataFrame, keys: list[str], order: list[str], value: str,
     """Add ``name``: the first non-NULL ``value`` at or after each row (or strictly after)."""
     data = _with_bucket(df, order[0], unit)
     start = Window.currentRow if include_current else 1
-    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(
-        start, Window.unboundedFollowing)
-    data = data.withColumn("_seq_local", F.first(value, ignorenulls=True).over(local_w))
-    ordering = F.when(F.col(value).isNotNull(), _order_value(order))
-    summary = data.groupBy(*keys, _BUCKET).agg(F.min_by(value, ordering).alias("_seq_first"))
-    after_w = (Window.partitionBy(*keys).orderBy(_BUCKET)
-               .rowsBetween(1, Window.unboundedFollowing))
-    carried = summary.withColumn(
-        "_seq_carry", F.first("_seq_first", ignorenulls=True).over(after_w)
-    ).drop("_seq_first")
+    local_w = _local(keys, order)
+    data = data.withColumn(
+        "_seq_local", F.first(value, ignorenulls=True).over(
+            local_w.rowsBetween(start, Window.unboundedFollowing))).withColumn(
+        "_seq_whole", F.first(value, ignorenulls=True).over(
+            local_w.rowsBetween(Window.currentRow, Window.unboundedFollowing))).withColumn(
+        "_seq_first", _is_first(keys, order))
+    after = _across(keys).rowsBetween(1, Window.unboundedFollowing)
+    carried = data.where("_seq_first").select(
+        *keys, _BUCKET, F.first("_seq_whole", ignorenulls=True).over(after).alias("_seq_carry"))
     joined = data.join(carried, keys + [_BUCKET], "left")
     return joined.withColumn(name, F.coalesce("_seq_local", "_seq_carry")).drop(
-        "_seq_local", "_seq_carry", _BUCKET
-    )
+        "_seq_local", "_seq_whole", "_seq_first", "_seq_carry", _BUCKET)
 
 
 def sessions(df: DataFrame, keys: list[str], time_col: str, max_gap_seconds: float,
