@@ -83,6 +83,9 @@ def _require_locations(**locations: str | None) -> None:
     for name, value in locations.items():
         if value is None or not str(value).strip():
             raise ValueError(f"missing required location: {name}")
+    cleaned = [str(v).rstrip("/") for v in locations.values()]
+    if len(set(cleaned)) != len(cleaned):
+        raise ValueError("each layer needs its own location")
 
 
 def run_pipeline(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_path: str,
@@ -100,10 +103,10 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_p
     written["bronze"] = append_table(to_bronze(raw, at=at), bronze_path, fmt)
     bronze = read_table(spark, bronze_path, fmt)
     written["silver"] = overwrite_table(to_silver(bronze, at=at), silver_path, fmt,
-                                        replace_schema=True)
+                                        replace_schema=True, may_read_target=False)
     silver = read_table(spark, silver_path, fmt)
     written["gold"] = overwrite_table(to_gold(silver, at=at), gold_path, fmt,
-                                      replace_schema=False)
+                                      replace_schema=False, may_read_target=False)
     stored = layer_row_counts({
         "bronze": read_table(spark, bronze_path, fmt),
         "silver": read_table(spark, silver_path, fmt),

@@ -99,20 +99,23 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     replace_schema: bool = True,
                     partition_by: list[str] | None = None,
-                    dynamic_partitions: bool = False) -> int:
+                    dynamic_partitions: bool = False,
+                    may_read_target: bool = True) -> int:
     """Replace a table's rows; returns rows written.
 
     With ``replace_schema=False`` an existing table's schema is enforced.
     When a full overwrite's plan reads the table it replaces, the batch is
-    first checkpointed into the shared checkpoint folder so the overwrite
-    cannot destroy its own input.  With ``dynamic_partitions`` only the partitions
+    first written to the shared checkpoint folder so the overwrite cannot
+    destroy its own input.  Checking means listing the plan's input files;
+    callers that know the batch reads other tables pass
+    ``may_read_target=False`` to skip it.  With ``dynamic_partitions`` only the partitions
     present in the batch are replaced; it may read the partitions it replaces.
     """
     spark = df.sparkSession
     exists = table_exists(spark, path, fmt)
     if exists and not replace_schema:
         check_same_columns(df.schema, read_table(spark, path, fmt).schema)
-    if exists and not dynamic_partitions and _reads_path(df, path):
+    if exists and may_read_target and not dynamic_partitions and _reads_path(df, path):
         # A static overwrite deletes the old files before writing; a dynamic
         # partition overwrite stages its output and swaps partitions at commit,
         # after every read has finished, so only the former needs a copy.
