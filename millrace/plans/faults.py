@@ -155,7 +155,7 @@ def simulated_readings(machines: DataFrame, start: str = LANDING_START, ticks: i
     )
 
 
-def reference_shaped_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_shaped_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing rows shaped like the simulator's: 500 five-minute ticks per registry machine,
     with its faults injected and rendered as text."""
     use_utc(spark)

@@ -112,7 +112,7 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*GOLD_COLUMNS)
 
 
-def _replace_groups(spark: SparkSession, gold_path: str, fresh: DataFrame,
+def replace_groups(spark: SparkSession, gold_path: str, fresh: DataFrame,
                     touched_groups: DataFrame) -> int:
     """Rewrite the day partitions holding ``touched_groups`` with ``fresh`` rows for them."""
     fresh = fresh.select(*GOLD_COLUMNS).withColumn(GOLD_PARTITION, F.to_date("hour"))
@@ -135,7 +135,7 @@ def refresh_gold(spark: SparkSession, gold_path: str, silver: DataFrame, new_row
     in_touched = in_touched.join(
         touched, (in_touched["machine_id"] == touched["machine_id"])
         & in_touched["_hour"].eqNullSafe(touched["hour"]), "left_semi").drop("_hour")
-    return _replace_groups(spark, gold_path, to_gold(in_touched, at=at), touched)
+    return replace_groups(spark, gold_path, to_gold(in_touched, at=at), touched)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def backfill_gold(spark: SparkSession, gold_path: str, silver: DataFrame, start:
     fresh = to_gold(in_range, at=at)
     stored = read_gold(spark, gold_path)
     old_groups = stored.where((F.col("hour") >= lo) & (F.col("hour") < hi)).select("machine_id", "hour")
-    return _replace_groups(spark, gold_path, fresh, old_groups.unionByName(fresh.select("machine_id", "hour")))
+    return replace_groups(spark, gold_path, fresh, old_groups.unionByName(fresh.select("machine_id", "hour")))
 
 
 def gold_backfill_range(spark: SparkSession, tables_dir: str) -> DataFrame:

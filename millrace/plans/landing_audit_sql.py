@@ -8,7 +8,6 @@ from millrace.plans.sql_parts import (
     reading_time,
     silver_ctes,
     trimmed,
-    ts,
     utc,
 )
 
@@ -17,7 +16,6 @@ _P = f"""p AS (SELECT *, {reading_time('timestamp')} AS ts,
        {measure('temperature_celsius')} AS t, {measure('vibration_ms2')} AS v,
        {measure('pressure_bar')} AS pr, {utc('landed_at')} AS landed
 FROM raw_readings)"""
-_BLANK = f"({trimmed('{c}')} = '')"
 
 
 def _blank(c: str) -> str:
