@@ -138,6 +138,29 @@ def site_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return site_rollup(_curated(spark, tables_dir), load(spark, tables_dir, "machines"))
 
 
+def daily_from_gold(gold: DataFrame) -> DataFrame:
+    """Per machine and UTC day, rolled up from hourly gold rows (no rescan of silver).
+
+    The day's mean temperature is the reading-weighted mean of the hourly
+    means, equal to the mean over the day's readings.  NULL-hour groups have
+    no day and are left out.
+    """
+    hourly = gold.where(F.col("hour").isNotNull())
+    weighted = F.col("avg_temp") * F.col("reading_count")
+    return hourly.groupBy("machine_id", F.to_date("hour").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("reading_count").cast("bigint").alias("readings"),
+        F.try_divide(F.sum(weighted), F.sum("reading_count")).alias("avg_temp"),
+        F.max("max_temp").alias("max_temp"),
+        F.sum("error_count").cast("bigint").alias("error_count"),
+        F.count_if(F.col("anomaly_flag")).cast("bigint").alias("flagged_hours"))
+
+
+def gold_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily machine metrics rolled up from the hourly gold rows of the curated snapshot."""
+    return daily_from_gold(to_gold(_curated(spark, tables_dir), at=RUN_AT))
+
+
 def status_pivot(readings: DataFrame) -> DataFrame:
     """Per machine and day: readings per status, one column per expected status."""
     st = F.col("status")

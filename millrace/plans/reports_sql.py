@@ -227,3 +227,16 @@ r AS (SELECT machine_id, rn, timestamp, x, x AS e FROM t WHERE rn = 1
       SELECT t.machine_id, t.rn, t.timestamp, t.x, 0.2 * t.x + 0.8 * r.e
       FROM r JOIN t ON t.machine_id = r.machine_id AND t.rn = r.rn + 1)
 SELECT machine_id, timestamp, x AS temperature_celsius, e AS ewma FROM r"""
+
+GOLD_DAILY_ROLLUP_SQL = f"""
+WITH {_C}, {_TIMED},
+d AS (SELECT *, CAST(timestamp AS DATE) AS day, date_trunc('hour', timestamp) AS hour FROM t),
+hot AS (SELECT machine_id, day, count(*) AS n FROM (
+          SELECT machine_id, day, hour FROM d GROUP BY ALL HAVING max(temperature_celsius) > 150.0)
+        GROUP BY ALL)
+SELECT d.machine_id, d.day, count(DISTINCT d.hour)::BIGINT AS hours, count(*)::BIGINT AS readings,
+       avg(d.temperature_celsius) AS avg_temp, max(d.temperature_celsius) AS max_temp,
+       count(*) FILTER (WHERE d.status = 'ERROR')::BIGINT AS error_count,
+       coalesce(any_value(hot.n), 0)::BIGINT AS flagged_hours
+FROM d LEFT JOIN hot ON d.machine_id = hot.machine_id AND d.day = hot.day
+GROUP BY d.machine_id, d.day"""
