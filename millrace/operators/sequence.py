@@ -71,12 +71,17 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[st
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
-                name: str, unit: str = "day") -> DataFrame:
+                name: str, unit: str = "day", bucket: Column | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including this one.
 
     NULL values are skipped; the sum is NULL until the key has a non-NULL value.
+    Rows are split by ``unit`` buckets of ``order[0]`` (a timestamp), or by
+    ``bucket``, any column that never decreases along ``order``.
     """
-    data = _with_bucket(df, order[0], unit)
+    if bucket is not None:
+        data = df.withColumn(_BUCKET, bucket)
+    else:
+        data = _with_bucket(df, order[0], unit)
     upto = _local(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_seq_local", F.coalesce(F.sum(value).over(upto), F.lit(0))).withColumn(
         "_seq_nlocal", F.count(value).over(upto)).withColumn("_seq_last", _is_last(keys, order))

@@ -254,16 +254,17 @@ def exact_percentiles(readings: DataFrame, probs: dict[str, float]) -> DataFrame
     """Nearest-rank percentiles per machine over non-NaN temperatures, exactly.
 
     Rows are first reduced to (machine, distinct value, count) by a partial
-    aggregate; ranks come from a running count over a machine's distinct
-    values, so no task ever sorts a machine's raw rows.
+    aggregate.  Ranks are running counts over a machine's distinct values,
+    computed per (machine, whole degree) and stitched across degrees, so no
+    task ever holds a machine's whole range of values.
     """
     t = F.col("temperature_celsius")
     counts = readings.where(t.isNotNull() & ~F.isnan(t)).groupBy("machine_id", t.alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
-    w_cum = Window.partitionBy("machine_id").orderBy("v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy("machine_id")
-    ranked = counts.withColumn("cum", F.sum("c").over(w_cum)).withColumn("n", F.sum("c").over(w_all))
+    degree = F.floor(F.least(F.greatest(F.col("v"), F.lit(-1e15)), F.lit(1e15)))
+    ranked = running_sum(counts, ["machine_id"], ["v"], "c", "cum", bucket=degree)
+    totals = counts.groupBy("machine_id").agg(F.sum("c").alias("n"))
+    ranked = ranked.join(totals, "machine_id")
     aggs = []
     for name, p in probs.items():
         num = int(round(p * _RANK_DENOMINATOR))
