@@ -380,6 +380,40 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps(_curated(spark, tables_dir), load(spark, tables_dir, "machines"))
 
 
+def uptime_by_day(readings: DataFrame, machines: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Per registry machine and UTC day: seconds reporting versus in outage.
+
+    The time between consecutive readings counts as reporting when the gap
+    is at most ``factor`` times the nominal interval, and as outage
+    otherwise.  A gap crossing midnight is split exactly between the days
+    it spans.  Time before the first and after the last reading is not
+    counted.
+    """
+    timed = _timed(readings).join(machines.select("machine_id", "interval_ms"), "machine_id")
+    paired = previous_row(timed, ["machine_id"], ["timestamp"], []).where(
+        F.col("prev_timestamp").isNotNull())
+    gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    outage = gap_us > F.lit(factor) * F.col("interval_ms") * F.lit(1000)
+    spans = paired.select("machine_id", F.col("prev_timestamp").alias("t0"),
+                          F.col("timestamp").alias("t1"), outage.alias("outage"))
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("t0"), F.to_date("t1"))))
+    day_start = F.unix_micros(F.col("day").cast("timestamp"))
+    lo = F.greatest(F.unix_micros("t0"), day_start)
+    hi = F.least(F.unix_micros("t1"), day_start + F.lit(86_400_000_000))
+    secs = F.greatest(hi - lo, F.lit(0)) / F.lit(1_000_000.0)
+    pieces = days.select("machine_id", "day", "outage", secs.alias("secs"))
+    out = pieces.groupBy("machine_id", "day").agg(
+        F.sum(F.when(~F.col("outage"), F.col("secs")).otherwise(0.0)).alias("reporting_seconds"),
+        F.sum(F.when(F.col("outage"), F.col("secs")).otherwise(0.0)).alias("outage_seconds"))
+    total = F.col("reporting_seconds") + F.col("outage_seconds")
+    return out.withColumn("uptime", F.when(total > 0, F.col("reporting_seconds") / total))
+
+
+def machine_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily reporting versus outage time per registry machine over the curated readings."""
+    return uptime_by_day(_curated(spark, tables_dir), load(spark, tables_dir, "machines"))
+
+
 def error_bursts(readings: DataFrame, max_gap_seconds: float = 600.0) -> DataFrame:
     """ERROR readings grouped into bursts separated by more than ``max_gap_seconds``."""
     errs = _timed(readings).where(_is_error())

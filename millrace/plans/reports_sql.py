@@ -240,3 +240,23 @@ SELECT d.machine_id, d.day, count(DISTINCT d.hour)::BIGINT AS hours, count(*)::B
        coalesce(any_value(hot.n), 0)::BIGINT AS flagged_hours
 FROM d LEFT JOIN hot ON d.machine_id = hot.machine_id AND d.day = hot.day
 GROUP BY d.machine_id, d.day"""
+
+MACHINE_UPTIME_DAILY_SQL = f"""
+WITH {_C}, {_M},
+p AS (SELECT c.machine_id, c.timestamp AS t1, m.interval_ms,
+             lag(c.timestamp) OVER (PARTITION BY c.machine_id ORDER BY c.timestamp) AS t0
+      FROM c JOIN m ON c.machine_id = m.machine_id WHERE c.timestamp IS NOT NULL),
+s AS (SELECT machine_id, t0, t1, epoch_us(t1) - epoch_us(t0) > 2 * interval_ms * 1000 AS outage
+      FROM p WHERE t0 IS NOT NULL),
+d AS (SELECT s.*, CAST(g.day AS DATE) AS day
+      FROM s, LATERAL generate_series(CAST(CAST(t0 AS DATE) AS TIMESTAMP), CAST(CAST(t1 AS DATE) AS TIMESTAMP),
+                                      INTERVAL 1 DAY) g(day)),
+x AS (SELECT machine_id, day, outage,
+             greatest(least(epoch_us(t1), epoch_us(CAST(day AS TIMESTAMP)) + 86400000000)
+                      - greatest(epoch_us(t0), epoch_us(CAST(day AS TIMESTAMP))), 0) / 1000000.0 AS secs
+      FROM d)
+SELECT machine_id, day,
+       sum(CASE WHEN NOT outage THEN secs ELSE 0.0 END) AS reporting_seconds,
+       sum(CASE WHEN outage THEN secs ELSE 0.0 END) AS outage_seconds,
+       CASE WHEN sum(secs) > 0 THEN sum(CASE WHEN NOT outage THEN secs ELSE 0.0 END) / sum(secs) END AS uptime
+FROM x GROUP BY machine_id, day"""
