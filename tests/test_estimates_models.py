@@ -81,3 +81,11 @@ def test_open_models_run(spark):
     assert risk.p_error_next_hour.between(0, 1).all()
     anomalies = spark_rows(models.multivariate_anomaly_model(spark, d))
     assert (anomalies.score >= -1e-9).all()
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_forecast_beats_machine_mean_on_held_out_hours(spark, data):
+    cur = load(spark, data_dir(data), "curated_readings")
+    row = models.forecast_holdout(cur).first()
+    assert row["hours"] > 100
+    assert row["model_mae"] < row["machine_mean_mae"]
