@@ -89,3 +89,9 @@ def test_forecast_beats_machine_mean_on_held_out_hours(spark, data):
     row = models.forecast_holdout(cur).first()
     assert row["hours"] > 100
     assert row["model_mae"] < row["machine_mean_mae"]
+
+
+def test_error_risk_ranks_held_out_hours(spark):
+    scored = models.error_risk_classifier(spark, data_dir("sf0.01"))
+    auc = models.ranking_auc(scored, "p_error_next_hour", "actual_error")
+    assert auc > 0.6
