@@ -11,8 +11,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SCRATCH_SUBDIR = "_millrace"
-
 
 def build_session(app_name: str = "millrace", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -44,11 +42,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  When neither is set, a folder under the SQL
-    warehouse location is used and registered as the checkpoint directory,
-    so lineage cuts and intermediate tables land on the cluster's shared
-    storage rather than on one machine's disk.
+    Read from the session (the context's checkpoint directory, or
+    ``spark.checkpoint.dir``).  Without either the call fails: a folder on one
+    machine's disk would be invisible to the other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,8 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/" + _SCRATCH_SUBDIR
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
@@ -73,3 +68,32 @@ def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables in the shared checkpoint folder, removed on exit.
+
+    ``with Scratch(spark) as scratch: step = scratch.write(df)`` computes
+    ``df`` once and cuts its lineage.  Only the folders written through the
+    object are deleted, so whatever outlives the block must be written
+    elsewhere first (``materialise``).
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def write(self, df: DataFrame, name: str = "step") -> DataFrame:
+        path = fresh_location(self._spark, name)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *exc) -> None:
+        jvm = self._spark.sparkContext._jvm
+        for path in self._paths:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
