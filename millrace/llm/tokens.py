@@ -37,6 +37,10 @@ class TextEncoder(dict):
         self._tokenizer.encode_special_tokens = plain
         self._limit = limit
 
+    def size(self) -> int:
+        """One more than the largest id."""
+        return self._tokenizer.get_vocab_size()
+
     def direct(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
