@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.tokens import TextEncoder, default_tokenizer
+from millrace.llm.tokens import TextEncoder, shared_encoder
 
 LEAF_CHARS = 120
 _CUT = re.compile(r" (?=\S)")
@@ -131,7 +131,7 @@ def counts_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str | None
                  F.coalesce("replacement", F.lit("")).alias("replacement")))).alias("steps")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer or default_tokenizer(), plain=True)
+        encoder = shared_encoder(tokenizer, plain=True)
         for batch in batches:
             rows = []
             for text, own in zip(batch.column(1), batch.column(2)):

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.llm.numbering import bucket_count, running_total
+from millrace.llm.text import WORD
 from millrace.session import Scratch, materialise
 from millrace.sources.inputs import load
 
@@ -33,8 +34,7 @@ SLOTS_PER_SHARD = 4_096
 #: A source is repeated at most so many times.
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-_WORD = r"[^\x20\x09-\x0D]+"
-_WORD_BYTES = re.compile(_WORD.encode())
+_WORD_BYTES = re.compile(WORD.encode())
 
 
 def target_words(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> list[float]:
@@ -165,7 +165,7 @@ def mixed_slots(spark: SparkSession, sources: list[Source], seed: int = 17) -> D
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     return docs.select("row_id", F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size"))
 
 

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.graph import connected_components
-from millrace.llm.text import WordHashes, grouped, lower_words, shingle_hashes, texts_as_bytes
+from millrace.llm.text import WORD, WordHashes, grouped, lower_words, shingle_hashes, texts_as_bytes
 from millrace.session import Scratch, materialise
 from millrace.sources.inputs import load
 
@@ -37,6 +37,8 @@ HALF_KEYS = 12
 HASHES_PER_HALF = 4
 #: Shingles in a block of sets that are compared at once.
 BLOCK_SHINGLES = 400_000
+#: Bits of the filter that finds the rows to compare; its size does not depend on the data.
+FILTER_BITS = 1 << 24
 
 
 class SetKeys:
@@ -66,8 +68,12 @@ def identity(shingles: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
+def _row_hash() -> F.Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_hash")
+
+
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Each row with its text's hash, set size, set identity and half keys (null without words)."""
+    """Each row with its hash, set size, set identity and half keys (null without words)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = SetKeys()
         for batch in batches:
@@ -80,10 +86,10 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.array(halves, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "halves"])
+                ["doc_id", "row_hash", "n_shingles", "set_id", "halves"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-            .mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, halves array<long>"))
+    return (docs.select(F.col("doc_id").cast("long"), _row_hash(), "text")
+            .mapInArrow(run, "doc_id long, row_hash long, n_shingles long, set_id long, halves array<long>"))
 
 
 def _clusters(sets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -141,30 +147,40 @@ def _compare(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarr
     return moved, first[moved]
 
 
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """Bit map of ``row_hash`` modulo ``FILTER_BITS``: it has a 1 for every hash given, and few others."""
+    at = F.pmod("row_hash", F.lit(FILTER_BITS))
+    words = (hashes.groupBy(F.shiftright(at, 5).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row_hash, {FILTER_BITS}) & 31 as int))")).alias("bits")).toArrow())
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
 def _links(docs: DataFrame, members: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Verified links ``a``, ``b`` that connect each group of similar sets.
 
-    ``members`` has, for one text of every clustered set, ``doc_id``,
-    ``text_hash``, ``set_id``, ``n_shingles`` and ``cluster``.  Clusters with
-    more than ``BLOCK_SHINGLES`` are dealt to blocks, and every two blocks meet.
+    ``members`` has, for one row of every clustered set, ``row_hash``,
+    ``set_id``, ``n_shingles`` and ``cluster``.  Only the sets of these rows
+    are shuffled, not the texts.  Clusters with more than ``BLOCK_SHINGLES``
+    are dealt to blocks, and every two blocks meet.
     """
     weight = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = (members.join(weight, "cluster")
-              .withColumn("block", F.pmod(F.xxhash64(F.lit(1), "set_id"), F.col("blocks")).cast("int")))
+    placed = (members.join(weight, "cluster").select(
+        "row_hash", "set_id", "cluster", "blocks",
+        F.pmod(F.xxhash64(F.lit(1), "set_id"), F.col("blocks")).cast("int").alias("block")))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(members))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = SetKeys()
         for batch in batches:
-            found = [keys.shingles(text).tobytes() for text in texts_as_bytes(batch.column(4))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.large_binary()).cast(pa.binary())],
-                                             ["set_id", "cluster", "block", "blocks", "shingles"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_hash") == F.col("p.text_hash"))
-    sets = scratch.write(
-        texts.alias("d").join(placed.alias("p"), same)
-        .select("set_id", "cluster", "block", "blocks", "text")
-        .mapInArrow(read, "set_id long, cluster long, block int, blocks int, shingles binary"), "sets")
+            at = batch.column(0).to_numpy() % FILTER_BITS
+            batch = batch.filter(pa.array((wanted.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)))
+            found = [keys.shingles(text).tobytes() for text in texts_as_bytes(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row_hash", "shingles"])
+
+    read_sets = docs.select(_row_hash(), "text").mapInArrow(read, "row_hash long, shingles binary")
+    sets = scratch.write(read_sets.join(placed, "row_hash"), "sets")
     other = F.explode(F.expr("sequence(0, blocks - 1)"))
     pairs = (sets.select("set_id", "shingles", "cluster", "block", other.alias("other"))
              .select(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
@@ -190,7 +206,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows are linked if ``100 * shared shingles >= percent * all shingles`` of
     the two.  Texts of fewer than five words have one shingle, their whole
-    sequence.  Returns ``doc_id``, ``text_hash``, ``n_shingles``,
+    sequence.  Returns ``doc_id``, ``row_hash``, ``n_shingles``,
     ``component_id`` (smallest ``doc_id`` of the group) and ``kept``
     (``doc_id`` is that id).  Null, empty and blank texts link with nothing
     and are kept.  Rows without an id join groups but never name one, unless
@@ -200,7 +216,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows = materialise(_fingerprints(docs), "fingerprints")
         sets = scratch.write(
             rows.where("set_id is not null").groupBy("set_id")
-            .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "halves")).alias("row"))
+            .agg(F.min(F.struct("doc_id", "row_hash", "n_shingles", "halves")).alias("row"))
             .select("set_id", "row.*"), "distinct-sets")
         members = scratch.write(sets.drop("halves").join(_clusters(sets, scratch), "set_id"), "members")
         found = connected_components(_links(docs, members, percent, scratch))
@@ -212,7 +228,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("set_id", F.coalesce("group_id", "own_id").alias("group_id")), "groups")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))
     return (rows.join(groups, "set_id", "left")
-            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+            .select("doc_id", "row_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -220,21 +236,17 @@ def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of each group of near copies, with all its columns.
 
     The row with the smallest ``doc_id`` stays; among rows that share it, the
-    one whose text has the smallest hash.
+    one with the smallest hash.  Rows without words all stay.
     """
-    groups = near_copy_groups(docs, percent).where("kept").select(
-        "doc_id", "text_hash", "n_shingles", "component_id")
-    first = Window.partitionBy("component_id").orderBy("text_hash")
-    with_words = groups.where("n_shingles > 0").withColumn("place", F.row_number().over(first)).where("place = 1")
-    chosen = with_words.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    row = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                      F.xxhash64("text").alias("hash"), F.col("text").rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
-    worded = row.where("has_words").join(chosen, [row["id"].eqNullSafe(chosen["id"]), row["hash"] == chosen["hash"]])
-    once = worded.select("row", row["id"], row["hash"]).dropDuplicates(["id", "hash"])
-    blank = row.where("has_words is null or not has_words")
+    worded = near_copy_groups(docs, percent).where("kept and n_shingles > 0")
+    # A group's kept rows share an id, so there is one of them unless ids repeat.
+    chosen = worded.groupBy("component_id", "doc_id").agg(F.min("row_hash").alias("hash")).select("hash")
+    rows = docs.select(F.struct("*").alias("row"), _row_hash(), F.col("text").rlike(WORD).alias("has_words"))
+    once = rows.where("has_words").join(chosen, F.col("row_hash") == F.col("hash")).dropDuplicates(["row_hash"])
+    blank = rows.where("has_words is null or not has_words")
     return once.select("row.*").unionByName(blank.select("row.*"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy group of every document at a similarity of 0.85, and whether it stays."""
-    return near_copy_groups(load(spark, tables_dir, "documents"), 85).drop("text_hash")
+    return near_copy_groups(load(spark, tables_dir, "documents"), 85).drop("row_hash")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm.tokens import TextEncoder, default_tokenizer
+from millrace.llm.tokens import shared_encoder
 from millrace.sources.inputs import load
 
 MAX_LENGTH = 1024
@@ -49,7 +49,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = MAX_LENGT
     packed as often as they occur; an empty table gives no rows.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer or default_tokenizer())
+        encoder = shared_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         task = TaskContext.get().partitionId()
         made = [0] * longest.bit_length()

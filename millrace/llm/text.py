@@ -14,6 +14,8 @@ import pyarrow as pa
 import xxhash
 
 SHINGLE_WORDS = 5
+#: A word, for Spark's and Python's regular expressions.
+WORD = r"[^\x20\x09-\x0D]+"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 

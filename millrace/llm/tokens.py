@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
 
 from tokenizers import Tokenizer
 
@@ -31,7 +32,7 @@ class TextEncoder(dict):
     special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 600_000, plain: bool = False):
+    def __init__(self, path: str, limit: int = 1_000_000, plain: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain
@@ -56,3 +57,9 @@ class TextEncoder(dict):
             return self.direct(text)
         first, *words = text.split(" ")
         return self.direct(first) + b"".join(map(self.__getitem__, words))
+
+
+@cache
+def shared_encoder(path: str | None = None, plain: bool = False) -> TextEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(path or default_tokenizer(), plain=plain)
