@@ -23,7 +23,8 @@ def format_decimal(c: Column | str, decimals: int) -> Column:
     """Round half away from zero and write the shortest text with >= 1 decimal.
 
     75 -> '75.0', 74.2 -> '74.2', NaN -> 'NaN', +-infinity -> 'inf' / '-inf';
-    NULL stays NULL.  Fixed-point text via DECIMAL avoids scientific notation.
+    NULL stays NULL.  Fixed-point text via DECIMAL avoids scientific notation;
+    larger numbers than DECIMAL holds have no fraction left to round.
     """
     v = F.col(c) if isinstance(c, str) else c
     fixed = F.round(v, decimals).try_cast(f"decimal(38,{decimals})").cast("string")
@@ -36,5 +37,5 @@ def format_decimal(c: Column | str, decimals: int) -> Column:
         .when(F.isnan(v), F.lit("NaN"))
         .when(v == F.lit(float("inf")), F.lit("inf"))
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
-        .otherwise(text)
+        .otherwise(F.coalesce(text, F.format_string("%.1f", v.cast("double"))))
     )

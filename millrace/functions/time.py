@@ -1,4 +1,4 @@
-"""Time buckets and indicator columns."""
+"""Time buckets."""
 
 from __future__ import annotations
 
@@ -18,9 +18,3 @@ def time_bucket(c: Column | str, unit: str = "hour") -> Column:
         raise ValueError(f"unit must be one of {TIME_UNITS}, got {unit!r}")
     col = F.col(c) if isinstance(c, str) else c
     return F.date_trunc(unit, col)
-
-
-def indicator(c: Column | str, value: str) -> Column:
-    """1 when the text equals ``value`` exactly (case-sensitive), else 0; NULL gives 0."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.when(col == F.lit(value), F.lit(1)).otherwise(F.lit(0))

@@ -96,46 +96,6 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
         "_seq_local", "_seq_nlocal", "_seq_offset", "_seq_noffset", "_seq_last", _BUCKET)
 
 
-def carry_forward(df: DataFrame, keys: list[str], order: list[str], value: str,
-                  name: str, unit: str = "day", include_current: bool = True) -> DataFrame:
-    """Add ``name``: the last non-NULL ``value`` at or before each row (or strictly before)."""
-    data = _with_bucket(df, order[0], unit)
-    end = Window.currentRow if include_current else -1
-    local_w = _local(keys, order)
-    data = data.withColumn(
-        "_seq_local", F.last(value, ignorenulls=True).over(
-            local_w.rowsBetween(Window.unboundedPreceding, end))).withColumn(
-        "_seq_whole", F.last(value, ignorenulls=True).over(
-            local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
-        "_seq_last", _is_last(keys, order))
-    before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
-    carried = data.where("_seq_last").select(
-        *keys, _BUCKET, F.last("_seq_whole", ignorenulls=True).over(before).alias("_seq_carry"))
-    joined = data.join(carried, keys + [_BUCKET], "left")
-    return joined.withColumn(name, F.coalesce("_seq_local", "_seq_carry")).drop(
-        "_seq_local", "_seq_whole", "_seq_last", "_seq_carry", _BUCKET)
-
-
-def carry_backward(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   name: str, unit: str = "day", include_current: bool = True) -> DataFrame:
-    """Add ``name``: the first non-NULL ``value`` at or after each row (or strictly after)."""
-    data = _with_bucket(df, order[0], unit)
-    start = Window.currentRow if include_current else 1
-    local_w = _local(keys, order)
-    data = data.withColumn(
-        "_seq_local", F.first(value, ignorenulls=True).over(
-            local_w.rowsBetween(start, Window.unboundedFollowing))).withColumn(
-        "_seq_whole", F.first(value, ignorenulls=True).over(
-            local_w.rowsBetween(Window.currentRow, Window.unboundedFollowing))).withColumn(
-        "_seq_first", _is_first(keys, order))
-    after = _across(keys).rowsBetween(1, Window.unboundedFollowing)
-    carried = data.where("_seq_first").select(
-        *keys, _BUCKET, F.first("_seq_whole", ignorenulls=True).over(after).alias("_seq_carry"))
-    joined = data.join(carried, keys + [_BUCKET], "left")
-    return joined.withColumn(name, F.coalesce("_seq_local", "_seq_carry")).drop(
-        "_seq_local", "_seq_whole", "_seq_first", "_seq_carry", _BUCKET)
-
-
 def sessions(df: DataFrame, keys: list[str], time_col: str, max_gap_seconds: float,
              name: str = "session_no", unit: str = "day") -> DataFrame:
     """Number each key's rows into sessions: a gap above ``max_gap_seconds`` starts a new one."""

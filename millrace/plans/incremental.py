@@ -27,7 +27,7 @@ from millrace.plans.params import BACKFILL_END, BACKFILL_START, RUN_AT, SECOND_R
 from millrace.schemas import BRONZE, GOLD_COLUMNS, SNAPSHOT_COLUMNS
 from millrace.session import fresh_location, materialise, use_utc
 from millrace.sources.inputs import load
-from millrace.sources.tables import append_table, overwrite_table, read_table, table_exists
+from millrace.sources.tables import append_table, overwrite_table, read_table, replace_partitions, table_exists
 
 Instant = dt.datetime | str | None
 SILVER_PARTITION = "reading_date"
@@ -80,8 +80,7 @@ def merge_into_silver(spark: SparkSession, path: str, new_rows: DataFrame) -> in
     in_touched = stored.join(touched, stored[SILVER_PARTITION].eqNullSafe(touched[SILVER_PARTITION]),
                              "left_semi")
     merged = merge_rows(in_touched, new).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
-    return overwrite_table(merged, path, replace_schema=False, partition_by=[SILVER_PARTITION],
-                           dynamic_partitions=True)
+    return replace_partitions(merged, touched, path, SILVER_PARTITION)
 
 
 def cleaned_batch(raw: DataFrame, at: Instant) -> DataFrame:
@@ -94,7 +93,7 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     path = fresh_location(spark, "silver")
     write_silver_snapshot(load(spark, tables_dir, "curated_readings"), path)
-    merge_into_silver(spark, path, cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True), RUN_AT))
+    merge_into_silver(spark, path, cleaned_batch(load(spark, tables_dir, "raw_readings"), RUN_AT))
     return read_silver_snapshot(spark, path)
 
 
@@ -123,8 +122,7 @@ def replace_groups(spark: SparkSession, gold_path: str, fresh: DataFrame,
     untouched = in_days.join(groups, (in_days["machine_id"] == groups["machine_id"])
                              & in_days["hour"].eqNullSafe(groups["hour"]), "left_anti")
     merged = untouched.select(*GOLD_COLUMNS, GOLD_PARTITION).unionByName(fresh)
-    return overwrite_table(merged, gold_path, replace_schema=False, partition_by=[GOLD_PARTITION],
-                           dynamic_partitions=True)
+    return replace_partitions(merged, days, gold_path, GOLD_PARTITION)
 
 
 def refresh_gold(spark: SparkSession, gold_path: str, silver: DataFrame, new_rows: DataFrame,
@@ -147,7 +145,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     curated = load(spark, tables_dir, "curated_readings")
     write_silver_snapshot(curated, silver_path)
     write_gold(to_gold(curated, at=RUN_AT), gold_path)
-    new_rows = _materialised(cleaned_batch(load(spark, tables_dir, "raw_readings", spread=True),
+    new_rows = _materialised(cleaned_batch(load(spark, tables_dir, "raw_readings"),
                                            SECOND_RUN_AT))
     merge_into_silver(spark, silver_path, new_rows)
     refresh_gold(spark, gold_path, read_silver_snapshot(spark, silver_path), new_rows, SECOND_RUN_AT)

@@ -32,7 +32,7 @@ _RAW_COLUMNS = READING_COLUMNS + ["source_file", "landed_at"]
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return load(spark, tables_dir, "raw_readings", spread=True)
+    return load(spark, tables_dir, "raw_readings")
 
 
 def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,23 +45,17 @@ def _unpivot(df: DataFrame, columns: list[str]) -> DataFrame:
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """Keys (machine_id, parsed time) delivered more than once with differing values.
 
-    A first fixed-width hash aggregate keeps only keys whose rows disagree
-    (the least and greatest 128-bit hash of the value columns differ); the
-    exact variant and file counts then run over those keys' rows alone.
+    A first aggregate keeps only keys whose least and greatest row of values
+    differ; the exact variant and file counts then run over those keys' rows
+    alone.
     """
     parsed = parse_readings(raw).where(F.col("machine_id").isNotNull()
                                        & F.col("timestamp").isNotNull())
-    value_cols = [F.col(c) for c in MEASURE_COLUMNS + ["status"]]
-    hashed = parsed.withColumn("_vh", F.struct(F.xxhash64(*value_cols).alias("a"),
-                                               F.hash(*value_cols).alias("b")))
-    hashed = hashed.withColumn("_h1", F.col("_vh.a")).withColumn("_h2", F.col("_vh.b"))
-    suspects = hashed.groupBy("machine_id", "timestamp").agg(
-        F.min("_h1").alias("lo1"), F.max("_h1").alias("hi1"),
-        F.min("_h2").alias("lo2"), F.max("_h2").alias("hi2"),
-    ).where((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2"))).select(
-        "machine_id", "timestamp")
-    rows = hashed.join(suspects, ["machine_id", "timestamp"], "left_semi")
-    values = F.struct(*value_cols)
+    values = F.struct(*[F.col(c) for c in MEASURE_COLUMNS + ["status"]])
+    suspects = (parsed.groupBy("machine_id", "timestamp")
+                .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+                .where(~F.col("least").eqNullSafe(F.col("greatest"))).select("machine_id", "timestamp"))
+    rows = parsed.join(suspects, ["machine_id", "timestamp"], "left_semi")
     per_key = rows.groupBy("machine_id", "timestamp").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(values).alias("variants"),

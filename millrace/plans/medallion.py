@@ -34,7 +34,7 @@ from millrace.plans.params import RUN_AT
 from millrace.schemas import BRONZE, GOLD_COLUMNS, READING_COLUMNS, SILVER_COLUMNS
 from millrace.session import fresh_location, use_utc
 from millrace.sources.inputs import load
-from millrace.sources.tables import append_table, overwrite_table, read_table
+from millrace.sources.tables import append_table, check_same_columns, overwrite_table, read_table
 
 Instant = dt.datetime | str | None
 
@@ -43,13 +43,15 @@ def to_bronze(raw: DataFrame, source: str | None = None, at: Instant = None) ->
     """Landed rows unchanged, plus ``source_file``, ``landed_at`` and ``ingested_at``.
 
     Nothing is parsed, trimmed or dropped.  Rows read straight from files get
-    the file's path and modification time as lineage.
+    the file's path and modification time as lineage.  Added, missing or
+    retyped columns are refused.
     """
     df = tag_source(raw, source)
     if "landed_at" not in df.columns:
         df = df.withColumn("landed_at", F.col("_metadata.file_modification_time"))
     df = stamp(df, "ingested_at", at)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE.fields])
+    check_same_columns(df.schema, BRONZE)
+    return df.select(*BRONZE.names)
 
 
 def to_silver(bronze: DataFrame, keys: list[str] | None = None,
@@ -103,10 +105,10 @@ def run_pipeline(spark: SparkSession, raw: DataFrame, bronze_path: str, silver_p
     written["bronze"] = append_table(to_bronze(raw, at=at), bronze_path, fmt)
     bronze = read_table(spark, bronze_path, fmt)
     written["silver"] = overwrite_table(to_silver(bronze, at=at), silver_path, fmt,
-                                        replace_schema=True, may_read_target=False)
+                                        replace_schema=True)
     silver = read_table(spark, silver_path, fmt)
     written["gold"] = overwrite_table(to_gold(silver, at=at), gold_path, fmt,
-                                      replace_schema=False, may_read_target=False)
+                                      replace_schema=False)
     stored = layer_row_counts({
         "bronze": read_table(spark, bronze_path, fmt),
         "silver": read_table(spark, silver_path, fmt),
@@ -142,7 +144,7 @@ def layer_row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every landed row of ``raw_readings`` to a new bronze table; return bronze."""
     use_utc(spark)
-    raw = load(spark, tables_dir, "raw_readings", spread=True)
+    raw = load(spark, tables_dir, "raw_readings")
     path = fresh_location(spark, "bronze")
     append_table(to_bronze(raw, at=RUN_AT), path)
     return read_table(spark, path)
@@ -151,7 +153,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land raw rows in bronze, rebuild silver from the whole bronze table; return silver."""
     use_utc(spark)
-    raw = load(spark, tables_dir, "raw_readings", spread=True)
+    raw = load(spark, tables_dir, "raw_readings")
     bronze_path = fresh_location(spark, "bronze")
     silver_path = fresh_location(spark, "silver")
     append_table(to_bronze(raw, at=RUN_AT), bronze_path)
@@ -171,7 +173,7 @@ def gold_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def medallion_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole pipeline from ``raw_readings`` into three new tables; rows per layer."""
-    raw = load(spark, tables_dir, "raw_readings", spread=True)
+    raw = load(spark, tables_dir, "raw_readings")
     root = fresh_location(spark, "medallion")
     return run_pipeline(spark, raw, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
                         at=RUN_AT)
@@ -179,7 +181,7 @@ def medallion_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of raw, bronze, silver and gold after one pipeline run from empty tables."""
-    raw = load(spark, tables_dir, "raw_readings", spread=True)
+    raw = load(spark, tables_dir, "raw_readings")
     root = fresh_location(spark, "layers")
     run_pipeline(spark, raw, f"{root}/bronze", f"{root}/silver", f"{root}/gold", at=RUN_AT)
     return layer_row_counts({

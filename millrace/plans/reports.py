@@ -456,25 +456,53 @@ def overheat_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trailing_hour_stats(readings: DataFrame) -> DataFrame:
     """Mean, max and count over each machine's readings in ``(t - 1h, t]``.
 
-    Partitioned by (machine, day).  Readings of a day's last hour are also
-    copied into the next day's partition as context rows, so every window
-    is complete without sending a machine's history to one task.
+    A window is the part of the current minute up to ``t``, the 59 whole
+    minutes before it, and the part of the minute before those that lies after
+    ``t - 1h``.  The parts are running aggregates within one machine and
+    minute, so the work grows with the readings and a busy machine spreads
+    over many tasks.  For the oldest part every reading comes a second time,
+    one hour later, as the moment it leaves the window.
     """
-    timed = _timed(readings).select("machine_id", "timestamp", "temperature_celsius")
-    day = F.date_trunc("day", "timestamp")
-    own = timed.withColumn("_day", day).withColumn("_context", F.lit(False))
-    late = (F.unix_micros("timestamp") - F.unix_micros(day)) > F.lit(23 * HOUR_US)
-    spill = (timed.where(late).withColumn("_day", day + F.expr("INTERVAL 1 DAY"))
-             .withColumn("_context", F.lit(True)))
-    both = own.unionByName(spill)
-    w = (Window.partitionBy("machine_id", "_day").orderBy(F.unix_micros("timestamp"))
-         .rangeBetween(-HOUR_US + 1, 0))
+    minute_us = 60_000_000
     t = F.col("temperature_celsius")
-    out = both.select(
-        "machine_id", "timestamp", "temperature_celsius", "_context",
-        F.avg(t).over(w).alias("mean_1h"), F.max(t).over(w).alias("max_1h"),
-        F.count(F.lit(1)).over(w).alias("n_1h"))
-    return out.where(~F.col("_context")).drop("_context")
+    timed = _timed(readings).select("machine_id", "timestamp", "temperature_celsius",
+                                    F.unix_micros("timestamp").alias("_us"))
+
+    def minute(us: str) -> F.Column:
+        return F.floor(F.col(us) / minute_us)
+
+    whole = timed.groupBy("machine_id", minute("_us").alias("_minute")).agg(
+        F.sum(t).alias("sum"), F.count(t).alias("known"), F.max(t).alias("max"), F.count(F.lit(1)).alias("n"))
+    day = F.floor(F.col("_minute") / 1440)
+    # The next day's first hour also looks back at this day's last.
+    days = whole.withColumn("_day", day).withColumn("_own", F.lit(True)).unionByName(
+        whole.where(F.col("_minute") % 1440 >= 1380).withColumn("_day", day + 1).withColumn("_own", F.lit(False)))
+    before = Window.partitionBy("machine_id", "_day").orderBy("_minute").rangeBetween(-59, -1)
+    middle = days.select("machine_id", "_minute", "_own", *[
+        combine(c).over(before).alias(f"mid_{c}")
+        for c, combine in (("sum", F.sum), ("known", F.sum), ("max", F.max), ("n", F.sum))]).where("_own").drop("_own")
+
+    both = timed.withColumn("_leaves", F.lit(0)).unionByName(
+        timed.withColumn("_us", F.col("_us") + HOUR_US).withColumn("_leaves", F.lit(1))).withColumn(
+        "_minute", minute("_us"))
+    part = Window.partitionBy("machine_id", "_minute")
+    new = part.orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    old = part.orderBy(F.desc("_us"), "_leaves").rowsBetween(Window.unboundedPreceding, 0)
+    columns = []
+    for name, leaves, window in (("new", 0, new), ("old", 1, old)):
+        inside = F.col("_leaves") == leaves
+        value = F.when(inside, t)
+        columns += [F.sum(value).over(window).alias(f"{name}_sum"), F.count(value).over(window).alias(f"{name}_known"),
+                    F.max(value).over(window).alias(f"{name}_max"), F.count_if(inside).over(window).alias(f"{name}_n")]
+    edges = both.select("*", *columns).where("_leaves = 0")
+
+    def total(name: str) -> F.Column:
+        return sum((F.coalesce(f"{k}_{name}", F.lit(0)) for k in ("mid", "old")), F.coalesce(f"new_{name}", F.lit(0)))
+
+    return edges.join(middle, ["machine_id", "_minute"]).select(
+        "machine_id", "timestamp", "temperature_celsius",
+        F.when(total("known") > 0, total("sum") / total("known")).alias("mean_1h"),
+        F.greatest("new_max", "mid_max", "old_max").alias("max_1h"), total("n").cast("bigint").alias("n_1h"))
 
 
 def rolling_temperature_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.schemas import READING_COLUMNS
 # Options shared by the writer and the reader so that any text survives a
 # round trip: quote every non-empty value, escape quotes by doubling them,
 # keep leading/trailing spaces, and let quoted values span lines.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -35,7 +35,7 @@ def write_raw_csv(df: DataFrame, path: str, columns: list[str] | None = None) ->
     counted, obs = _counted(out, "csv")
     (
         counted.write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("quoteAll", "true")
         .option("emptyValue", "")
         .option("nullValue", "")
@@ -51,7 +51,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
     NULL and extra fields are dropped.  With ``columns`` the header names are
     matched against that list; otherwise the header decides.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
     if columns is None:
         header_df = reader.option("inferSchema", "false").csv(path)
         cols = header_df.columns

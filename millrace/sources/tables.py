@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from millrace.session import materialise
+from millrace.session import Scratch
 
 
 class SchemaDriftError(ValueError):
@@ -64,15 +64,6 @@ def check_same_columns(batch: T.StructType, stored: T.StructType) -> None:
     )
 
 
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/")
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return False
-    return any(target in f for f in files)
-
-
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -99,32 +90,53 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet",
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     replace_schema: bool = True,
                     partition_by: list[str] | None = None,
-                    dynamic_partitions: bool = False,
-                    may_read_target: bool = True) -> int:
+                    dynamic_partitions: bool = False) -> int:
     """Replace a table's rows; returns rows written.
 
-    With ``replace_schema=False`` an existing table's schema is enforced.
-    When a full overwrite's plan reads the table it replaces, the batch is
-    first written to the shared checkpoint folder so the overwrite cannot
-    destroy its own input.  Checking means listing the plan's input files;
-    callers that know the batch reads other tables pass
-    ``may_read_target=False`` to skip it.  With ``dynamic_partitions`` only the partitions
-    present in the batch are replaced; it may read the partitions it replaces.
+    With ``replace_schema=False`` an existing table's schema is enforced.  An
+    existing table is only touched once the new rows are complete in the shared
+    checkpoint folder: a plan that fails leaves the old rows, and a plan may
+    read the table it replaces.  With ``dynamic_partitions`` only the
+    partitions present in the batch are replaced; Spark stages those itself.
     """
     spark = df.sparkSession
     exists = table_exists(spark, path, fmt)
     if exists and not replace_schema:
         check_same_columns(df.schema, read_table(spark, path, fmt).schema)
-    if exists and may_read_target and not dynamic_partitions and _reads_path(df, path):
-        # A static overwrite deletes the old files before writing; a dynamic
-        # partition overwrite stages its output and swaps partitions at commit,
-        # after every read has finished, so only the former needs a copy.
-        df = materialise(df, "overwrite-input")
-    counted, obs = _counted(df, "overwrite")
-    writer = counted.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
-    return int(obs.get["rows"])
+    with Scratch(spark) as scratch:
+        if exists and not dynamic_partitions:
+            df = scratch.write(df, "overwrite-input")
+        counted, obs = _counted(df, "overwrite")
+        writer = counted.write.format(fmt).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if dynamic_partitions:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        elif replace_schema:
+            writer = writer.option("overwriteSchema", "true")
+        writer.save(path)
+        return int(obs.get["rows"])
+
+
+def replace_partitions(merged: DataFrame, touched: DataFrame, path: str, column: str) -> int:
+    """Make ``merged`` the whole content of the ``touched`` partitions; returns rows written.
+
+    ``touched`` has the values of the partition ``column``.  Where ``merged``
+    leaves one of them without rows the table is written anew without it,
+    since overwriting single partitions cannot empty one.
+    """
+    spark = merged.sparkSession
+    if not table_exists(spark, path):
+        return overwrite_table(merged, path, partition_by=[column])
+    with Scratch(spark) as scratch:
+        rows = scratch.write(merged, "merged")
+        touched = scratch.write(touched.select(F.col(column).alias("touched")).distinct(), "touched")
+        filled = rows.select(column).distinct()
+        same = F.col(column).eqNullSafe(F.col("touched"))
+        stored = read_table(spark, path)
+        emptied = touched.join(filled, same, "left_anti")
+        if stored.join(emptied, same, "left_semi").isEmpty():
+            return overwrite_table(rows, path, replace_schema=False, partition_by=[column], dynamic_partitions=True)
+        others = stored.join(touched, same, "left_anti").select(*rows.columns)
+        overwrite_table(others.unionByName(rows), path, replace_schema=False, partition_by=[column])
+        return rows.count()

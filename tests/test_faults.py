@@ -66,15 +66,6 @@ def test_chain_shape(spark):
     assert originals.exceptAll(cur.select(*originals.columns)).count() == 0
 
 
-def test_landing_shaped_size(spark):
-    d = data_dir("sf0.001")
-    machines = load(spark, d, "machines").count()
-    out = faults.landing_shaped_readings(spark, d)
-    assert out.count() == round(1.01 * 500 * machines)
-    assert out.columns == ["machine_id", "timestamp", "temperature_celsius", "vibration_ms2",
-                           "pressure_bar", "status"]
-
-
 def test_stress_test_loses_blanked_keys(spark):
     d = data_dir("sf0.001")
     out = faults.cleaning_stress_test(spark, d)

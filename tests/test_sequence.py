@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators.sequence import carry_backward, carry_forward, previous_row, running_sum, sessions
+from millrace.operators.sequence import previous_row, running_sum, sessions
 from millrace.operators.smoothing import ewma
 from tests.support import rows_of, spark_rows
 
@@ -34,18 +34,6 @@ def test_previous_row_and_running_sum(spark):
     assert rows_of(spark_rows(got.select(*want.columns))) == rows_of(spark_rows(want))
 
 
-def test_carry_forward_and_backward(spark):
-    df = _readings(spark)
-    w = Window.partitionBy("k").orderBy("t")
-    want = df.select(
-        "k", "t",
-        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("f"),
-        F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("b"))
-    got = carry_backward(carry_forward(df, ["k"], ["t"], "v", "f"), ["k"], ["t"], "v", "b",
-                         include_current=False)
-    assert rows_of(spark_rows(got.select(*want.columns))) == rows_of(spark_rows(want))
-
-
 def test_sessions(spark):
     df = _readings(spark).where("k = 'gappy'")
     got = sessions(df, ["k"], "t", 86400.0, "n").orderBy("t").select("n").collect()
