@@ -206,7 +206,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows are linked if ``100 * shared shingles >= percent * all shingles`` of
     the two.  Texts of fewer than five words have one shingle, their whole
-    sequence.  Returns ``doc_id``, ``row_hash``, ``n_shingles``,
+    sequence.  Returns ``doc_id``, ``row_hash``, ``group_key``
+    (one value per group; null without words), ``n_shingles``,
     ``component_id`` (smallest ``doc_id`` of the group) and ``kept``
     (``doc_id`` is that id).  Null, empty and blank texts link with nothing
     and are kept.  Rows without an id join groups but never name one, unless
@@ -216,19 +217,21 @@ def near_copy_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         rows = materialise(_fingerprints(docs), "fingerprints")
         sets = scratch.write(
             rows.where("set_id is not null").groupBy("set_id")
-            .agg(F.min(F.struct("doc_id", "row_hash", "n_shingles", "halves")).alias("row"))
-            .select("set_id", "row.*"), "distinct-sets")
+            .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("row_hash", "n_shingles", "halves")).alias("row"))
+            .select("set_id", "doc_id", "row.*"), "distinct-sets")
         members = scratch.write(sets.drop("halves").join(_clusters(sets, scratch), "set_id"), "members")
         found = connected_components(_links(docs, members, percent, scratch))
         joined = (sets.select("set_id", "doc_id").join(found.withColumnRenamed("node", "set_id"), "set_id"))
         least = joined.groupBy("component").agg(F.min("doc_id").alias("group_id"))
         groups = materialise(
             sets.select("set_id", F.col("doc_id").alias("own_id"))
-            .join(joined.join(least, "component").select("set_id", "group_id"), "set_id", "left")
-            .select("set_id", F.coalesce("group_id", "own_id").alias("group_id")), "groups")
+            .join(joined.join(least, "component").select("set_id", "component", "group_id"), "set_id", "left")
+            .select("set_id", F.coalesce("component", "set_id").alias("group_key"),
+                    F.when(F.col("component").isNull(), F.col("own_id")).otherwise(F.col("group_id")).alias("group_id")),
+            "groups")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))
     return (rows.join(groups, "set_id", "left")
-            .select("doc_id", "row_hash", "n_shingles", component.alias("component_id"))
+            .select("doc_id", "row_hash", "group_key", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
@@ -240,7 +243,7 @@ def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     worded = near_copy_groups(docs, percent).where("kept and n_shingles > 0")
     # A group's kept rows share an id, so there is one of them unless ids repeat.
-    chosen = worded.groupBy("component_id", "doc_id").agg(F.min("row_hash").alias("hash")).select("hash")
+    chosen = worded.groupBy("group_key").agg(F.min("row_hash").alias("hash")).select("hash")
     rows = docs.select(F.struct("*").alias("row"), _row_hash(), F.col("text").rlike(WORD).alias("has_words"))
     once = rows.where("has_words").join(chosen, F.col("row_hash") == F.col("hash")).dropDuplicates(["row_hash"])
     blank = rows.where("has_words is null or not has_words")
@@ -249,4 +252,4 @@ def drop_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy group of every document at a similarity of 0.85, and whether it stays."""
-    return near_copy_groups(load(spark, tables_dir, "documents"), 85).drop("row_hash")
+    return near_copy_groups(load(spark, tables_dir, "documents"), 85).drop("row_hash", "group_key")
