@@ -27,6 +27,7 @@ from millrace.session import fresh_location, use_utc
 from millrace.sources.inputs import load
 from millrace.sources.tables import append_table, read_table
 
+_SALTS = 32
 _RAW_COLUMNS = READING_COLUMNS + ["source_file", "landed_at"]
 
 
@@ -202,9 +203,12 @@ def unknown_machine_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coverage(silver: DataFrame, machines: DataFrame) -> DataFrame:
     """Per registry machine: readings, first/last, readings outside its service window."""
-    timed = silver.where(F.col("timestamp").isNotNull()).select("machine_id", "timestamp")
-    window = machines.select("machine_id", "installed_at", "retired_at")
-    per_machine = timed.join(window, "machine_id").groupBy("machine_id").agg(
+    # The registry comes once per salt, so that a busy machine's rows join in many partitions.
+    timed = silver.where(F.col("timestamp").isNotNull()).select(
+        "machine_id", "timestamp", F.pmod(F.xxhash64("timestamp"), F.lit(_SALTS)).cast("int").alias("salt"))
+    window = machines.select("machine_id", "installed_at", "retired_at",
+                             F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
+    per_machine = timed.join(window, ["machine_id", "salt"]).groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"),

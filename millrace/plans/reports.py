@@ -102,21 +102,21 @@ def machine_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_rollup(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Hourly rollup by (site, machine), site subtotals and an all-sites total.
 
-    Readings are first aggregated per (hour, site, machine) -- the only pass
+    Readings are first aggregated per (hour, machine) -- the only pass
     over the raw rows -- and the subtotals are rolled up from those partial
     sums, so the grouping-set expansion works on the small table.
     """
     registry = machines.select("machine_id", "site")
     per_machine = (
         _timed(readings)
-        .join(registry, "machine_id", "left")
-        .groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "site", "machine_id")
+        .groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "machine_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(_is_error()).alias("errors"),
             F.sum("temperature_celsius").alias("sum_t"),
             F.max("temperature_celsius").alias("max_t"),
         )
+        .join(registry, "machine_id", "left")
     )
     rolled = per_machine.rollup("hour", "site", "machine_id").agg(
         F.grouping_id().alias("gid"),
@@ -363,12 +363,12 @@ def status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gaps(readings: DataFrame, machines: DataFrame, factor: float = 2.0) -> DataFrame:
     """Consecutive readings farther apart than ``factor`` times the machine's interval."""
-    timed = _timed(readings).join(machines.select("machine_id", "interval_ms"), "machine_id")
-    paired = previous_row(timed, ["machine_id"], ["timestamp"], [])
+    # The registry joins after the window; before it, all rows of a busy machine would share a partition.
+    paired = previous_row(_timed(readings), ["machine_id"], ["timestamp"], []).where(
+        F.col("prev_timestamp").isNotNull()).join(machines.select("machine_id", "interval_ms"), "machine_id")
     diff_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     step_us = F.col("interval_ms") * F.lit(1000)
-    found = paired.where(F.col("prev_timestamp").isNotNull()
-                         & (diff_us > F.lit(factor) * step_us))
+    found = paired.where(diff_us > F.lit(factor) * step_us)
     return found.select(
         "machine_id", F.col("prev_timestamp").alias("gap_start"),
         F.col("timestamp").alias("gap_end"),
@@ -389,9 +389,8 @@ def uptime_by_day(readings: DataFrame, machines: DataFrame, factor: float = 2.0)
     it spans.  Time before the first and after the last reading is not
     counted.
     """
-    timed = _timed(readings).join(machines.select("machine_id", "interval_ms"), "machine_id")
-    paired = previous_row(timed, ["machine_id"], ["timestamp"], []).where(
-        F.col("prev_timestamp").isNotNull())
+    paired = previous_row(_timed(readings), ["machine_id"], ["timestamp"], []).where(
+        F.col("prev_timestamp").isNotNull()).join(machines.select("machine_id", "interval_ms"), "machine_id")
     gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     outage = gap_us > F.lit(factor) * F.col("interval_ms") * F.lit(1000)
     spans = paired.select("machine_id", F.col("prev_timestamp").alias("t0"),
@@ -555,7 +554,7 @@ def covered_ticks(readings: DataFrame, machines: DataFrame, start: str, end: str
     ``r1`` (struct of the next reading, NULL if none).
     """
     reg = _reporting_registry(readings, machines).select("machine_id", "interval_ms")
-    timed = _timed(readings).join(reg.select("machine_id"), "machine_id", "left_semi")
+    timed = _timed(readings)
     point = F.struct("timestamp", "temperature_celsius", "vibration_ms2", "pressure_bar", "status")
     paired = previous_row(timed, ["machine_id"], ["timestamp"],
                           ["temperature_celsius", "vibration_ms2", "pressure_bar", "status"])
@@ -641,9 +640,10 @@ def completeness(readings: DataFrame, machines: DataFrame, start: str, end: str)
         "machine_id", F.timestamp_micros(F.col("h") * F.lit(HOUR_US)).alias("hour"),
         ticks_between(h_lo, h_hi, s_us, F.col("step_us")).alias("expected"),
     ).where(F.col("expected") > 0)
-    actual = (_timed(readings).join(reg.select("machine_id"), "machine_id", "left_semi")
+    actual = (_timed(readings)
               .groupBy("machine_id", F.date_trunc("hour", "timestamp").alias("hour"))
-              .agg(F.count_distinct("timestamp").alias("actual")))
+              .agg(F.count_distinct("timestamp").alias("actual"))
+              .join(reg.select("machine_id"), "machine_id", "left_semi"))
     both = expected.join(actual, ["machine_id", "hour"], "full_outer")
     exp = F.coalesce(F.col("expected"), F.lit(0).cast("bigint"))
     act = F.coalesce(F.col("actual"), F.lit(0).cast("bigint"))

@@ -41,3 +41,14 @@ def test_landing_audit_matches_duckdb(spark, data, name):
     d = data_dir(data)
     assert_same_rows(getattr(landing_audit, name)(spark, d),
                      getattr(landing_audit_sql, name.upper() + "_SQL"), d)
+
+
+def test_registry_joins_after_the_machine_day_window(spark):
+    """A busy machine's rows must not meet in one partition before the window."""
+    readings = spark.createDataFrame([], "machine_id string, timestamp timestamp, temperature_celsius double")
+    machines = spark.createDataFrame([], "machine_id string, interval_ms long")
+    for job in (reports.gaps, reports.uptime_by_day):
+        plan = job(readings.repartition(2), machines)._jdf.queryExecution().analyzed().toString()
+        joins = [k for k, line in enumerate(plan.splitlines()) if "Join" in line]
+        assert joins and any("Window" in line for line in plan.splitlines()[joins[0]:])
+        assert not any("interval_ms" in line for line in plan.splitlines() if "Window" in line)
