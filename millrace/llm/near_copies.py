@@ -36,7 +36,7 @@ from millrace.sources.inputs import load
 HALF_KEYS = 12
 HASHES_PER_HALF = 4
 #: Shingles in a block of sets that are compared at once.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 100_000
 #: Bits of the filter that finds the rows to compare; its size does not depend on the data.
 FILTER_BITS = 1 << 24
 

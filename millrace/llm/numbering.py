@@ -23,6 +23,6 @@ def running_total(rows: DataFrame, group: str, bucket: str, order: list[str], va
             .withColumn(name, F.col(name) + F.col("_before")).drop("_group", "_bucket", "_before"))
 
 
-def bucket_count(rows: int, rows_per_bucket: int = 20_000) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = 4_000) -> int:
     """Buckets for ``running_total`` so that one of them holds about ``rows_per_bucket`` rows."""
     return max(1, -(-rows // rows_per_bucket))
