@@ -35,8 +35,9 @@ from millrace.sources.inputs import load
 #: a table key with probability 0.9997, one at 0.8 with 0.996.
 HALF_KEYS = 12
 HASHES_PER_HALF = 4
-#: Shingles in a block of sets that are compared at once.
+#: Shingles and sets, at most about, in a block of sets that are compared at once.
 BLOCK_SHINGLES = 100_000
+BLOCK_SETS = 2_000
 #: Bits of the filter that finds the rows to compare; its size does not depend on the data.
 FILTER_BITS = 1 << 24
 
@@ -162,10 +163,11 @@ def _links(docs: DataFrame, members: DataFrame, percent: int, scratch: Scratch)
 
     ``members`` has, for one row of every clustered set, ``row_hash``,
     ``set_id``, ``n_shingles`` and ``cluster``.  Only the sets of these rows
-    are shuffled, not the texts.  Clusters with more than ``BLOCK_SHINGLES``
-    are dealt to blocks, and every two blocks meet.
+    are shuffled, not the texts.  Clusters with more than ``BLOCK_SHINGLES`` or
+    ``BLOCK_SETS`` are dealt to blocks, and every two blocks meet.
     """
-    weight = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_SETS)).cast("int")
+    weight = members.groupBy("cluster").agg(blocks.alias("blocks"))
     placed = (members.join(weight, "cluster").select(
         "row_hash", "set_id", "cluster", "blocks",
         F.pmod(F.xxhash64(F.lit(1), "set_id"), F.col("blocks")).cast("int").alias("block")))
@@ -182,7 +184,8 @@ def _links(docs: DataFrame, members: DataFrame, percent: int, scratch: Scratch)
     read_sets = docs.select(_row_hash(), "text").mapInArrow(read, "row_hash long, shingles binary")
     sets = scratch.write(read_sets.join(placed, "row_hash"), "sets")
     other = F.explode(F.expr("sequence(0, blocks - 1)"))
-    pairs = (sets.select("set_id", "shingles", "cluster", "block", other.alias("other"))
+    pairs = (sets.select("set_id", "shingles", "cluster", "blocks", "block", other.alias("other"))
+             .where("other <> block or blocks = 1")  # a block meets itself wherever it meets another
              .select(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
                      "set_id", "shingles"))
 
