@@ -22,10 +22,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.parsing import strip_whitespace
+from millrace.operators.cleaning import deduplicate, stamp
 from millrace.plans.medallion import to_bronze, to_gold, to_silver
 from millrace.plans.params import BACKFILL_END, BACKFILL_START, RUN_AT, SECOND_RUN_AT
-from millrace.schemas import BRONZE, GOLD_COLUMNS, SNAPSHOT_COLUMNS
-from millrace.session import fresh_location, materialise, use_utc
+from millrace.schemas import BRONZE, GOLD_COLUMNS, MEASURE_COLUMNS, SNAPSHOT_COLUMNS
+from millrace.session import Scratch, fresh_location, materialise, use_utc
 from millrace.sources.inputs import load
 from millrace.sources.tables import append_table, overwrite_table, read_table, replace_partitions, table_exists
 
@@ -97,6 +99,69 @@ def silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver_snapshot(spark, path)
 
 
+def repair_machine_ids(silver: DataFrame, machines: DataFrame, at: Instant) -> DataFrame:
+    """``silver`` with rows of misspelt machine ids moved to the registered machine.
+
+    An id moves if it is not registered but is once trimmed and upper-cased.
+    Where both spellings have a row for one reading time the newest ingest
+    stays, then the greater values, then the row that did not move.  Moved
+    rows are stamped ``at``; a second repair changes nothing.
+    """
+    registered = machines.select("machine_id").distinct()
+    # Spellings are few, so they are resolved once each and not per reading.
+    spelt = silver.select("machine_id").distinct().join(registered, "machine_id", "left_anti")
+    moves = (spelt.withColumn("moved_to", F.upper(strip_whitespace("machine_id")))
+             .join(registered.withColumnRenamed("machine_id", "moved_to"), "moved_to"))
+    moved = F.col("moved_to").isNotNull()
+    renamed = stamp(silver, "_now", at).join(moves, "machine_id", "left").withColumns({
+        "machine_id": F.coalesce("moved_to", "machine_id"),
+        "processed_at": F.when(moved, F.col("_now")).otherwise(F.col("processed_at")),
+        "_stayed": ~moved})
+    prefer = ["ingested_at", *MEASURE_COLUMNS, "status", "source_file", "_stayed"]
+    return deduplicate(renamed, KEY, prefer).select(*SNAPSHOT_COLUMNS)
+
+
+def silver_id_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the machine ids of the stored December snapshot; return the snapshot."""
+    use_utc(spark)
+    path = fresh_location(spark, "silver")
+    write_silver_snapshot(load(spark, tables_dir, "curated_readings"), path)
+    write_silver_snapshot(
+        repair_machine_ids(read_silver_snapshot(spark, path), load(spark, tables_dir, "machines"), RUN_AT), path)
+    return read_silver_snapshot(spark, path)
+
+
+def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per machine: reading times gained, lost, changed in value and unchanged from ``old`` to ``new``."""
+    values = F.struct(*MEASURE_COLUMNS, "status")
+    before, after = old.select(*KEY, values.alias("before")), new.select(*KEY, values.alias("after"))
+    both = before.join(after, _key_match(before, after), "full").select(
+        F.coalesce(before["machine_id"], after["machine_id"]).alias("machine_id"), "before", "after")
+    was, now = F.col("before").isNotNull(), F.col("after").isNotNull()
+    same = F.col("before").eqNullSafe(F.col("after"))
+    return both.groupBy("machine_id").agg(
+        F.count_if(was).alias("old_rows"), F.count_if(now).alias("new_rows"),
+        F.count_if(~was).alias("added"), F.count_if(~now).alias("removed"),
+        F.count_if(was & now & ~same).alias("changed"), F.count_if(was & now & same).alias("unchanged"))
+
+
+def rebuild_silver(spark: SparkSession, path: str, raw: DataFrame, at: Instant) -> DataFrame:
+    """Replace the silver table at ``path``, schema included, by a rebuild from ``raw``; return what changed."""
+    with Scratch(spark) as scratch:
+        rebuilt = scratch.write(to_silver(to_bronze(raw, at=at), at=at), "rebuilt")
+        changes = materialise(silver_changes(read_table(spark, path), rebuilt), "changes")
+        overwrite_table(rebuilt, path)
+    return changes
+
+
+def silver_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored December snapshot from the landed readings; what changed per machine."""
+    use_utc(spark)
+    path = fresh_location(spark, "silver")
+    overwrite_table(load(spark, tables_dir, "curated_readings").select(*SNAPSHOT_COLUMNS), path)
+    return rebuild_silver(spark, path, load(spark, tables_dir, "raw_readings"), RUN_AT)
+
+
 # ---------------------------------------------------------------------------
 # Gold: refresh touched groups, backfill a range
 # ---------------------------------------------------------------------------

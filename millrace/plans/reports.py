@@ -413,6 +413,54 @@ def machine_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uptime_by_day(_curated(spark, tables_dir), load(spark, tables_dir, "machines"))
 
 
+def outage_overlap(readings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Machines in an outage at once, per site and UTC hour that an outage touches.
+
+    Many at once point to the site's network or power, one to the machine.
+    ``machines`` counts the site's registered machines that had begun to
+    report and had not yet stopped for good; ``most_since`` is the first
+    instant at which ``most_at_once`` is reached.  Starts and ends of outages
+    are summed by instant and then accumulated within the hour, so no outages
+    are paired with each other.
+    """
+    hour_step = F.expr("interval 1 hour")
+    sites = machines.select("machine_id", "site")
+    last_instant = F.timestamp_micros(F.unix_micros("gap_end") - 1)
+    hours = F.sequence(F.date_trunc("hour", "gap_start"), F.date_trunc("hour", last_instant), hour_step)
+    pieces = (gaps(readings, machines).join(sites, "machine_id")
+              .select("site", "machine_id", "gap_start", "gap_end", F.explode(hours).alias("hour")))
+    out = pieces.groupBy("site", "hour").agg(F.count_distinct("machine_id").alias("machines_out"))
+
+    edges = F.explode(F.array(
+        F.struct(F.greatest("gap_start", "hour").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("gap_end").alias("at"), F.lit(-1).alias("step"))))
+    within = Window.partitionBy("site", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    most = (
+        pieces.select("site", "hour", edges.alias("edge")).where(F.col("edge.at") < F.col("hour") + hour_step)
+        .groupBy("site", "hour", F.col("edge.at").alias("at")).agg(F.sum("edge.step").alias("step"))
+        .withColumn("n", F.sum("step").over(within))
+        .groupBy("site", "hour").agg(F.max("n").alias("most_at_once"),
+                                     F.min_by("at", F.struct(-F.col("n"), "at")).alias("most_since")))
+
+    spans = _timed(readings).groupBy("machine_id").agg(
+        F.date_trunc("hour", F.min("timestamp")).alias("first"), F.date_trunc("hour", F.max("timestamp")).alias("last"))
+    changes = F.explode(F.array(
+        F.struct(F.col("first").alias("hour"), F.lit(1).alias("step")),
+        F.struct((F.col("last") + hour_step).alias("hour"), F.lit(-1).alias("step"))))
+    changed = (spans.join(sites, "machine_id").select("site", changes.alias("change"))
+               .groupBy("site", F.col("change.hour").alias("hour")).agg(F.sum("change.step").alias("step")))
+    so_far = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return (out.join(most, ["site", "hour"]).join(changed, ["site", "hour"], "full")
+            .withColumn("machines", F.sum(F.coalesce("step", F.lit(0))).over(so_far))
+            .where(F.col("machines_out").isNotNull())
+            .select("site", "hour", "machines", "machines_out", "most_at_once", "most_since"))
+
+
+def site_outage_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many machines of a site were in an outage at once, per hour."""
+    return outage_overlap(_curated(spark, tables_dir), load(spark, tables_dir, "machines"))
+
+
 def error_bursts(readings: DataFrame, max_gap_seconds: float = 600.0) -> DataFrame:
     """ERROR readings grouped into bursts separated by more than ``max_gap_seconds``."""
     errs = _timed(readings).where(_is_error())

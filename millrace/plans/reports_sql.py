@@ -260,3 +260,24 @@ SELECT machine_id, day,
        sum(CASE WHEN outage THEN secs ELSE 0.0 END) AS outage_seconds,
        CASE WHEN sum(secs) > 0 THEN sum(CASE WHEN NOT outage THEN secs ELSE 0.0 END) / sum(secs) END AS uptime
 FROM x GROUP BY machine_id, day"""
+
+SITE_OUTAGE_OVERLAP_SQL = f"""
+WITH {_C}, {_M}, g AS ({READING_GAPS_SQL}),
+h AS (SELECT m.site, g.machine_id, x.hour, greatest(gap_start, x.hour) AS s,
+             least(gap_end, x.hour + INTERVAL 1 HOUR) AS e
+      FROM g JOIN m ON g.machine_id = m.machine_id,
+           LATERAL generate_series(date_trunc('hour', gap_start),
+                                   date_trunc('hour', gap_end - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR) x(hour)),
+a AS (SELECT i.site, i.hour, i.s, count(*) AS n
+      FROM (SELECT DISTINCT site, hour, s FROM h) i
+      JOIN h ON h.site = i.site AND h.hour = i.hour AND h.s <= i.s AND i.s < h.e
+      GROUP BY i.site, i.hour, i.s),
+top AS (SELECT site, hour, n, s FROM a
+        QUALIFY row_number() OVER (PARTITION BY site, hour ORDER BY n DESC, s) = 1),
+span AS (SELECT m.site, m.machine_id, min(c.timestamp) AS f, max(c.timestamp) AS l
+         FROM c JOIN m ON c.machine_id = m.machine_id WHERE c.timestamp IS NOT NULL GROUP BY ALL),
+o AS (SELECT site, hour, count(DISTINCT machine_id) AS machines_out FROM h GROUP BY ALL),
+k AS (SELECT o.site, o.hour, count(*) AS machines
+      FROM o JOIN span ON span.site = o.site AND f < o.hour + INTERVAL 1 HOUR AND l >= o.hour GROUP BY ALL)
+SELECT o.site, o.hour, k.machines, o.machines_out, top.n AS most_at_once, top.s AS most_since
+FROM o JOIN k ON k.site = o.site AND k.hour = o.hour JOIN top ON top.site = o.site AND top.hour = o.hour"""

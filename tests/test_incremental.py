@@ -12,7 +12,8 @@ from millrace.plans.incremental import (
 from millrace.sources.inputs import load
 from tests.support import assert_same_rows, data_dir, rows_of, spark_rows
 
-JOBS = ["silver_upsert", "gold_incremental_refresh", "gold_backfill_range"]
+JOBS = ["silver_upsert", "gold_incremental_refresh", "gold_backfill_range",
+        "silver_id_repair", "silver_rebuild_diff"]
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])

@@ -11,7 +11,7 @@ REPORTS = [
     "exact_temperature_percentiles", "temperature_histogram", "temperature_zscore_outliers",
     "threshold_crossings", "status_transitions", "status_durations", "reading_gaps",
     "error_burst_sessions", "overheat_episodes", "rolling_temperature_mean", "hourly_completeness",
-    "ewma_temperature", "gold_daily_rollup", "machine_uptime_daily",
+    "ewma_temperature", "gold_daily_rollup", "machine_uptime_daily", "site_outage_overlap",
 ]
 # Jobs whose output is the full tick grid (millions of rows): checked on the smallest set.
 GRID_REPORTS = ["machine_time_grid", "resample_forward_fill", "gap_fill_interpolation"]
