@@ -79,6 +79,16 @@ def test_pieces_rebuild_every_text(docs, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_words_encode_like_whole_texts():
+    # Invented words: contractions, other scripts, joined emoji, control characters, the name of a special token.
+    words = ["don't", "naïve", "日本語", "x1y22", "👩‍💻!", "a\u00a0b", "\x1cend", "<|endoftext|>", "a<|endoftext|>b", "...", "'re"]
+    for plain in (False, True):
+        encoder = TextEncoder(default_tokenizer(), plain=plain)
+        for word in [*words, *_WORDS]:
+            assert encoder[word] == encoder.direct(" " + word)
+        assert encoder.encode(" ".join(words)) == encoder.direct(" ".join(words))
+
+
 def test_repetition_measures(spark, docs, nothing):
     loop = " ".join(["again and again we say this"] * 20)
     texts = [*_rows(), (900, loop, "en", "s", 0), (901, _text(100) + "\nsame line\nsame line", "en", "s", 0)]
