@@ -37,7 +37,7 @@ GOLD_PARTITION = "hour_date"
 KEY = ["machine_id", "timestamp"]
 
 
-def _key_match(left: DataFrame, right: DataFrame):
+def key_match(left: DataFrame, right: DataFrame):
     return (left["machine_id"] == right["machine_id"]) & left["timestamp"].eqNullSafe(right["timestamp"])
 
 
@@ -56,9 +56,13 @@ def read_silver_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*SNAPSHOT_COLUMNS)
 
 
-def merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Old rows whose key has no new row, plus all new rows (NULL times match per machine)."""
-    kept = old.join(new.select(*KEY), _key_match(old, new), "left_anti")
+def merge_rows(old: DataFrame, new: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Old rows whose key is not in ``keys`` (those of ``new``, if not given), plus all new rows.
+
+    NULL times match per machine.
+    """
+    keys = new if keys is None else keys
+    kept = old.join(keys.select(*KEY), key_match(old, keys), "left_anti")
     return kept.select(*SNAPSHOT_COLUMNS).unionByName(new.select(*SNAPSHOT_COLUMNS))
 
 
@@ -75,13 +79,20 @@ def merge_into_silver(spark: SparkSession, path: str, new_rows: DataFrame) -> in
     so it is materialised once in the shared checkpoint folder.  Returns
     rows written.
     """
-    new = _materialised(new_rows.select(*SNAPSHOT_COLUMNS)).withColumn(
-        SILVER_PARTITION, F.to_date("timestamp"))
-    touched = new.select(SILVER_PARTITION).distinct()
+    new = _materialised(new_rows.select(*SNAPSHOT_COLUMNS))
+    return replace_readings(spark, path, new, new)
+
+
+def replace_readings(spark: SparkSession, path: str, keys: DataFrame, new: DataFrame) -> int:
+    """Swap the stored rows of ``keys`` for ``new``, which has rows of these keys only.
+
+    Only the reading dates of ``keys`` are rewritten.  Returns rows written.
+    """
+    touched = keys.select(F.to_date("timestamp").alias(SILVER_PARTITION)).distinct()
     stored = read_table(spark, path)
     in_touched = stored.join(touched, stored[SILVER_PARTITION].eqNullSafe(touched[SILVER_PARTITION]),
                              "left_semi")
-    merged = merge_rows(in_touched, new).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
+    merged = merge_rows(in_touched, new, keys).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
     return replace_partitions(merged, touched, path, SILVER_PARTITION)
 
 
@@ -135,7 +146,7 @@ def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per machine: reading times gained, lost, changed in value and unchanged from ``old`` to ``new``."""
     values = F.struct(*MEASURE_COLUMNS, "status")
     before, after = old.select(*KEY, values.alias("before")), new.select(*KEY, values.alias("after"))
-    both = before.join(after, _key_match(before, after), "full").select(
+    both = before.join(after, key_match(before, after), "full").select(
         F.coalesce(before["machine_id"], after["machine_id"]).alias("machine_id"), "before", "after")
     was, now = F.col("before").isNotNull(), F.col("after").isNotNull()
     same = F.col("before").eqNullSafe(F.col("after"))

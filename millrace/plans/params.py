@@ -25,3 +25,5 @@ BACKFILL_END = "2025-12-17T00:00:00Z"
 # Landing cut-offs of the two incremental bronze runs.
 INGEST_CUTOFF_FIRST = "2026-01-16T00:00:00Z"
 INGEST_CUTOFF_SECOND = "2026-01-31T12:00:00Z"
+# Folder of landed files that the recall job withdraws.
+RECALLED_FOLDER = "raw-data/NORTHGATE/2026-01-30/"

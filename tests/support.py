@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-INPUT_TABLES = ("raw_readings", "curated_readings", "machines")
+INPUT_TABLES = ("raw_readings", "curated_readings", "machines", "service_orders")
 
 
 def data_dir(name: str) -> str:
