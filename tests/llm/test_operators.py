@@ -220,6 +220,20 @@ def test_text_scores(docs, nothing):
     assert language_model.score_texts(nothing, held_out).count() == 0
 
 
+def test_text_scores_learn_from_all_texts(spark, monkeypatch):
+    # Invented texts in which each word fixes the next one.
+    rows = [(k, " ".join(_WORDS[(k + j) % 8] for j in range(60))) for k in range(4_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(language_model, "FIRST_TEXTS", 40)
+
+    def mean_score():
+        return language_model.score_texts(table, F.col("doc_id") % 5 == 2).where("held_out").agg(F.avg("score")).first()[0]
+
+    whole = mean_score()
+    monkeypatch.setattr(language_model, "ROUND_RATES", ())
+    assert whole > mean_score() + 5
+
+
 def test_edited_counts_match_full_encoding(spark, nothing):
     random = np.random.default_rng(4)
     encoder = TextEncoder(default_tokenizer(), plain=True)
