@@ -1,10 +1,12 @@
-"""Sharding documents so that linked ones share a shard and shards stay even.
-
-Balanced label propagation: every document starts in a shard chosen by hash.
-In each round, linked documents look up the shards of their neighbours and move
-to the most frequent one, as far as that shard has room.  A document follows
-only neighbours with a smaller row number, so moves cannot chase each other and
-the rounds end.  Documents without links fill the shards up to equal counts.
+"""Sharding documents so that equal ones share a shard and shards stay even.
+
+Balanced label propagation: every document starts in a shard chosen by hash,
+and the copies of a text take over the shard of its first document.  Groups of
+copies then move as a whole from shards that are too full to shards with room.
+How many of each size move is worked out from counts, the largest first, so
+one round settles all moves.  A group is torn only if no shard has room for it
+at its turn; besides groups larger than a shard, these are fewer than the
+shards.  Documents without copies fill the shards up to equal counts.
 """
 
 from __future__ import annotations
@@ -17,57 +19,77 @@ from millrace.session import Scratch, materialise
 from millrace.sources.inputs import load
 
 SHARDS = 8
-#: Longest chain of followers that is brought together.
-MAX_ROUNDS = 12
 
 
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, room: int, scratch: Scratch,
-              rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``row_id`` and ``shard`` of the linked rows.
+def plan_moves(groups: dict[tuple[int, int], int], quota: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Where groups go, given how many there are of each (size, shard).
 
-    ``links`` has ``row_id`` and ``leader``, a linked row with a smaller
-    number.  No shard gets more than about ``room`` linked rows: when more
-    want to enter than fit, a hash picks an even share of them.
+    Returns (size, shard, first, end, target): of the groups of that size that
+    start in that shard, those numbered from ``first`` up to ``end`` go to
+    ``target``.  Groups that are not listed fit into no shard as a whole.
+    """
+    room, moves = list(quota), []
+    for size in sorted({size for size, _ in groups}, reverse=True):
+        left = {}
+        for shard in range(len(quota)):
+            n = groups.get((size, shard), 0)
+            stay = min(n, room[shard] // size)
+            room[shard] -= stay * size
+            if stay:
+                moves.append((size, shard, 0, stay, shard))
+            left[shard] = (stay, n)
+        for shard, (first, n) in left.items():
+            for target in sorted(range(len(quota)), key=lambda k: -room[k]):
+                end = min(n, first + room[target] // size)
+                if end > first:
+                    moves.append((size, shard, first, end, target))
+                    room[target] -= (end - first) * size
+                    first = end
+    return moves
+
+
+def propagate(groups: DataFrame, quota: list[int], scratch: Scratch) -> DataFrame:
+    """Adds ``shard`` and ``whole`` to ``groups`` (``leader``, ``n`` members; other columns stay).
+
+    The groups marked ``whole`` fit into their shards together.
     """
-    placed = scratch.write(nodes.select("row_id", F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int").alias("shard")),
-                           "placed")
-    for turn in range(rounds):
-        seen = (links.join(placed.select(F.col("row_id").alias("leader"), F.col("shard").alias("near")), "leader")
-                .groupBy("row_id", "near").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("row_id").agg(F.max_by("near", F.struct("n", -F.col("near"))).alias("wish")))
-        wishes = scratch.write(placed.join(seen, "row_id", "left"), "wishes")
-        load_of = {r["shard"]: r["n"] for r in wishes.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
-        demand = {r["wish"]: r["n"] for r in
-                  wishes.where("wish <> shard").groupBy("wish").agg(F.count(F.lit(1)).alias("n")).collect()}
-        share = {k: min(1.0, max(0, room - load_of.get(k, 0)) / n) for k, n in demand.items()}
-        if not any(share.values()):
-            return wishes.select("row_id", "shard")
-        admitted = F.element_at(F.create_map(*[F.lit(x) for pair in share.items() for x in pair]), F.col("wish"))
-        luck = F.pmod(F.xxhash64("row_id", F.lit(turn)), F.lit(1_000_000)) / 1_000_000
-        moves = (F.col("wish") != F.col("shard")) & (luck < admitted)
-        placed = scratch.write(wishes.select("row_id", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
-                               "placed")
-    return placed
-
-
-def shard_evenly(rows: DataFrame, links: DataFrame, shards: int = SHARDS) -> DataFrame:
+    shards = len(quota)
+    start = scratch.write(groups.withColumn("shard", F.pmod(F.xxhash64("leader"), F.lit(shards)).cast("int")), "groups")
+    counts = start.groupBy("n", "shard").agg(F.count(F.lit(1)).alias("groups")).collect()
+    moves = plan_moves({(r["n"], r["shard"]): r["groups"] for r in counts}, quota)
+    half = bucket_count(sum(r["groups"] for r in counts))
+    numbered = running_total(
+        start.withColumn("kind", F.col("n") * shards + F.col("shard"))
+        .withColumn("bucket", F.pmod(F.xxhash64("leader", F.lit("bucket")), F.lit(half))).withColumn("one", F.lit(1)),
+        "kind", "bucket", ["leader"], "one", "number").drop("bucket", "one")
+    plan = groups.sparkSession.createDataFrame(
+        [(size * shards + shard, first, end, target) for size, shard, first, end, target in moves],
+        "of long, first long, end long, target int")
+    # The plan has a few rows for each size of group, however many groups there are.
+    return (numbered.join(F.broadcast(plan), (F.col("kind") == F.col("of")) & (F.col("number") >= F.col("first"))
+                          & (F.col("number") < F.col("end")), "left")
+            .withColumn("whole", F.col("target").isNotNull()).withColumn("shard", F.coalesce("target", "shard"))
+            .select(*groups.columns, "shard", "whole"))
+
+
+def shard_evenly(rows: DataFrame, groups: DataFrame, same: list[str], shards: int = SHARDS) -> DataFrame:
     """Adds ``shard`` and ``slot`` to ``rows``; shard counts differ by one at most.
 
-    ``rows`` has a unique ``row_id``; ``links`` is as in ``propagate``.  Slots
-    count from 0 in each shard without gaps.
+    ``rows`` has a unique ``row_id``; ``groups`` has the ``leader`` and the
+    ``n`` members of each group of rows that agree in the columns ``same``.
+    Slots count from 0 in each shard without gaps.
     """
     total = rows.count()
     quota = [total // shards + (k < total % shards) for k in range(shards)]
     with Scratch(rows.sparkSession) as scratch:
-        nodes = links.select("row_id").unionByName(links.select(F.col("leader").alias("row_id"))).distinct()
-        linked = propagate(nodes, links, shards, total // shards, scratch)
-        half = bucket_count(total)
-        # Linked rows come first in a shard, so that those beyond its quota are the ones without links.
-        start = (rows.join(linked, "row_id", "left")
-                 .withColumn("bucket", F.pmod(F.xxhash64("row_id", F.lit("bucket")), F.lit(half))
-                             + F.when(F.col("shard").isNull(), half).otherwise(0))
+        placed = scratch.write(propagate(groups, quota, scratch).drop("leader", "n"), "placed")
+        part = bucket_count(total)
+        # Whole groups come first in a shard, then torn ones, so that the rows beyond its quota are never of a whole group.
+        order = F.when(F.col("whole"), 0).when(~F.col("whole"), 1).otherwise(2)
+        start = (rows.join(placed, same, "left")
+                 .withColumn("bucket", F.pmod(F.xxhash64("row_id", F.lit("bucket")), F.lit(part)) + order * part)
                  .withColumn("shard", F.coalesce("shard", F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")))
-                 .withColumn("one", F.lit(1)))
+                 .withColumn("one", F.lit(1)).drop("whole"))
         numbered = materialise(running_total(start, "shard", "bucket", ["row_id"], "one", "slot").drop("bucket", "one"),
                                "numbered")
     count = {r["shard"]: r["n"] for r in numbered.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -105,9 +127,8 @@ def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
         F.monotonically_increasing_id().alias("row_id")), "sizes")
     same = ["text_hash", "text_crc32", "size"]
-    first = rows.groupBy(*same).agg(F.min("row_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    links = rows.join(first, same).where("row_id > leader").select("row_id", "leader")
-    return shard_evenly(rows.drop("text_hash"), materialise(links, "links"), shards)
+    groups = rows.groupBy(*same).agg(F.min("row_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return shard_evenly(rows, groups, same, shards).drop("text_hash")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -186,6 +186,20 @@ def test_shards_are_even_and_keep_copies_together(docs, nothing):
     assert placement.place_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 400])
+def test_small_groups_of_copies_stay_whole(spark, common):
+    # Invented texts: each occurs two or three times; one may hold a third of all rows.
+    texts = [f"text {k}" for k in range(320) for _ in range(2 + k % 2)] + ["common"] * common
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = placement.place_documents(table, 8).toPandas()
+    counts = got.groupby("shard").size()
+    assert len(got) == len(texts) and counts.max() - counts.min() <= 1
+    for _, part in got.groupby("shard"):
+        assert sorted(part.slot) == list(range(len(part)))
+    small = got.groupby("text_crc32").filter(lambda g: len(g) < 10)
+    assert (small.groupby("text_crc32").shard.nunique() > 1).sum() < 8
+
+
 @pytest.mark.parametrize("block", [40, 8_192])
 def test_vector_links_by_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK_VECTORS", block)
