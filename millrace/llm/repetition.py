@@ -32,7 +32,7 @@ class RepetitionRules:
     min_words: int = 10
     repeat_words: int = 5           # shorter repeats do not count
     max_repeated_percent: int = 20  # of the words
-    max_longest_repeat: int = 200   # words in one passage that occurs again
+    max_longest_repeat: int = 50    # words in one passage that occurs again
 
 
 def suffix_order(ids: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

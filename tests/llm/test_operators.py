@@ -107,6 +107,13 @@ def test_repetition_measures(spark, docs, nothing):
     assert repetition.repetition_report(nothing).count() == 0
 
 
+def test_passage_pasted_twice_into_a_long_text(spark):
+    passage = _text(100)
+    texts = [(1, " ".join([_text(900), passage, _text(900), passage])), (2, _text(2_000))]
+    got = repetition.repetition_report(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in got} == {1: (False, False), 2: (False, True)}
+
+
 def test_classifier_tells_held_out_junk_apart(spark, nothing):
     # Invented junk: symbols glued to words.
     rows = [(k, _text(60) if k % 3 else " ".join(w + "%%%" for w in _text(60).split())) for k in range(600)]
