@@ -1,7 +1,8 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A sparse logistic regression over hashed one- and two-word runs gives every
-paragraph a probability for each licence family and for "no known licence".
+paragraph a probability for each licence family against the rest, so that one
+paragraph may name several.
 It learns from the notices below, set into paragraphs of the corpus, and from
 paragraphs of the corpus as they are.  A temperature fitted to examples that
 training did not use calibrates the probabilities.  A predicted family counts
@@ -46,7 +47,7 @@ NO_LICENCE = ["All rights reserved", "The driver must carry a valid license at a
               "under the terms of the agreement, version 2.0", "published by the foundation in the public interest",
               "the software is licensed under separate terms", "Permission is hereby refused",
               "free of charge for any person", "a general public meeting was held", "released under pressure"]
-FAMILIES = [None, *NOTICES]
+FAMILIES = list(NOTICES)
 #: Texts whose paragraphs train the classifier.
 TRAINING_TEXTS = 400
 LEAST_PROBABILITY = 0.5
@@ -77,40 +78,47 @@ class LicenceModel:
     def probabilities(self, runs: list[np.ndarray]) -> np.ndarray:
         """One row per paragraph with a probability for each of ``FAMILIES``."""
         score = np.array([self.weight[np.unique(r & np.uint64((1 << _BITS) - 1)).astype(int)].sum(0) for r in runs])
-        return _softmax((score + self.offset) / self.temperature)
+        return _chance((score + self.offset) / self.temperature)
 
 
-def _softmax(score: np.ndarray) -> np.ndarray:
-    out = np.exp(score - score.max(1, keepdims=True))
-    return out / out.sum(1, keepdims=True)
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(score / 2)
 
 
 def train(paragraphs: list[bytes], seed: int = 3, rounds: int = 150) -> LicenceModel:
     """Fit the classifier to the notices and to ``paragraphs`` without a licence."""
     random, known = np.random.default_rng(seed), WordHashes()
     plain = [_words(p) for p in paragraphs] or [[]]
-    examples = [(0, words) for words in plain] + [(0, _words(t.encode())) for t in NO_LICENCE for _ in range(10)]
-    for family, notices in enumerate(NOTICES.values(), 1):
+    # Each example has the numbers of its families.
+    examples = [((), words) for words in plain] + [((), _words(t.encode())) for t in NO_LICENCE for _ in range(10)]
+    for family, notices in enumerate(NOTICES.values()):
         for notice in notices:
             for k in range(30):
                 around = plain[random.integers(len(plain))] if k % 3 else []
                 cut = int(random.integers(len(around) + 1))
-                examples.append((family, around[max(0, cut - 15): cut] + _words(notice.encode()) + around[cut: cut + 15]))
-    label = np.array([family for family, _ in examples])
+                examples.append(((family,), around[max(0, cut - 15): cut] + _words(notice.encode()) + around[cut: cut + 15]))
+        for other in range(len(FAMILIES)):
+            if other != family:
+                for notice in notices:
+                    second = NOTICES[FAMILIES[other]][random.integers(len(NOTICES[FAMILIES[other]]))]
+                    examples.append(((family, other), _words(f"{notice} or {second}".encode())))
+    label = np.array([[k in families for k in range(len(FAMILIES))] for families, _ in examples], float)
+    # 0 without a licence, then the single families, then all examples with two.
+    kind = np.array([0 if not f else 1 + f[0] if len(f) == 1 else 1 + len(FAMILIES) for f, _ in examples])
     runs = [_runs(known.of(words)) for _, words in examples]
     learn = random.random(len(label)) < 0.8
     index = [np.unique(r & np.uint64((1 << _BITS) - 1)).astype(int) for r in runs]
     rows = np.flatnonzero(learn)
     used, column = np.unique(np.concatenate([index[k] for k in rows]), return_inverse=True)
     owner = np.repeat(np.arange(len(rows)), [len(index[k]) for k in rows])
-    truth = np.eye(len(FAMILIES))[label[rows]]
+    truth = label[rows]
     # Rare families and the many plain paragraphs weigh the same.
-    balance = 1 / np.bincount(label[rows], minlength=len(FAMILIES))[label[rows]]
+    balance = 1 / np.bincount(kind[rows])[kind[rows]]
     weight, offset = np.zeros((len(used), len(FAMILIES))), np.zeros(len(FAMILIES))
     speed = np.full_like(weight, 1e-6)
     for _ in range(rounds):
         score = np.stack([np.bincount(owner, weight[column, k], len(rows)) for k in range(len(FAMILIES))], 1) + offset
-        error = (_softmax(score) - truth) * balance[:, None]
+        error = (_chance(score) - truth) * balance[:, None]
         slope = np.stack([np.bincount(column, error[owner, k], len(used)) for k in range(len(FAMILIES))], 1)
         speed += slope ** 2
         weight -= 0.3 * slope / np.sqrt(speed)
@@ -123,7 +131,8 @@ def train(paragraphs: list[bytes], seed: int = 3, rounds: int = 150) -> LicenceM
 
     def loss(temperature: float) -> float:
         model.temperature = temperature
-        return -np.log(model.probabilities([runs[k] for k in held])[np.arange(len(held)), label[held]] + 1e-12).mean()
+        chance = model.probabilities([runs[k] for k in held])
+        return -np.log(np.where(label[held] > 0, chance, 1 - chance) + 1e-12).mean()
 
     model.temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
     return model
@@ -138,20 +147,22 @@ class LicenceScanner:
                          for family, notices in NOTICES.items()}
 
     def scan(self, text: bytes) -> tuple[list[str], int]:
-        """Confirmed families in order of first appearance, and how many predictions no notice confirmed."""
+        """Confirmed families in order of first appearance, and how many paragraphs have predictions but no notice."""
         paragraphs = [words for words in map(_words, text.split(b"\n")) if words]
         if not paragraphs:
             return [], 0
         runs = [_runs(self._known.of(words)) for words in paragraphs]
         chance = self._model.probabilities(runs)
         found, unconfirmed = [], 0
-        for k in np.flatnonzero((chance.argmax(1) > 0) & (chance.max(1) >= LEAST_PROBABILITY)).tolist():
-            family = FAMILIES[int(chance[k].argmax())]
-            held = max(np.isin(notice, runs[k]).mean() for notice in self._notices[family])
-            if held < LEAST_NOTICE:
-                unconfirmed += 1
-            elif family not in found:
-                found.append(family)
+        for k in np.flatnonzero(chance.max(1) >= LEAST_PROBABILITY).tolist():
+            named = [f for f in np.flatnonzero(chance[k] >= LEAST_PROBABILITY).tolist()
+                     if max(np.isin(notice, runs[k]).mean() for notice in self._notices[FAMILIES[f]]) >= LEAST_NOTICE]
+            unconfirmed += not named
+            # A family stands where the word that speaks most for it does.
+            words = (runs[k][:len(paragraphs[k])] & np.uint64((1 << _BITS) - 1)).astype(int)
+            for f in sorted(named, key=lambda f: int(self._model.weight[words, f].argmax())):
+                if FAMILIES[f] not in found:
+                    found.append(FAMILIES[f])
         return found, unconfirmed
 
 

@@ -287,6 +287,16 @@ def test_licence_families(spark, nothing):
     assert licences.licence_scan(nothing).count() == 0
 
 
+def test_line_with_two_licences(spark):
+    # Invented notices.
+    lines = {1: ("under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT"]),
+             2: ("Released under the MIT License or licensed under the GNU General Public License, version 3", ["MIT", "GPL"])}
+    table = spark.createDataFrame([(i, f"{_text(30)}\n{line}.\n{_text(20)}") for i, (line, _) in lines.items()]
+                                  + [(10 + k, _text(60)) for k in range(40)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licences"] for r in licences.licence_scan(table).where("size(licences) > 0").collect()}
+    assert got == {i: families for i, (_, families) in lines.items()}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(200)]
     star = [(1000, 1000 + k) for k in range(1, 50)]
