@@ -66,7 +66,8 @@ def _index(documents: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFra
         F.count_if(F.col("length") > 0).alias("documents"), F.coalesce(F.sum("length"), F.lit(0)).alias("terms")).first()
     entries = counts.where("term is not null")
     rarity = (2.0 * total["documents"] + 2) / (2.0 * F.count(F.lit(1)) + 1)
-    weights = entries.groupBy("term").agg(F.floor(1000 * F.log(rarity)).alias("weight"))
+    # Stored first, so that Spark knows how few terms there are before it joins them.
+    weights = scratch.write(entries.groupBy("term").agg(F.floor(1000 * F.log(rarity)).alias("weight")), "weights")
     # A decimal, since the product passes 64 bits in a large corpus.
     size = F.expr(f"10 + (cast(length as decimal(20)) * {90 * total['documents']}BD) div {max(total['terms'], 1)}BD")
     return (entries.join(weights, "term").withColumn("size", size)
