@@ -76,6 +76,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, longest: int = MAX_LENGT
                         yield flush()
         if rows:
             yield flush()
+        encoder.clear()  # the worker may go on to other work
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("bucket", pa.int32()), ("sequence_id", pa.int64()),

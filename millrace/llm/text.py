@@ -31,7 +31,7 @@ def lower_words(text: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word seen; forgets all when it reaches ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self._limit = limit
 

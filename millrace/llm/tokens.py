@@ -50,7 +50,7 @@ class TextEncoder(dict):
     special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000, plain: bool = False):
+    def __init__(self, path: str, limit: int = 500_000, plain: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = plain
