@@ -86,11 +86,15 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def write(self, df: DataFrame, name: str = "step") -> DataFrame:
+    def write(self, df: DataFrame, name: str = "step", partition_by: list[str] | None = None) -> DataFrame:
         path = fresh_location(self._spark, name)
         self._paths.append(path)
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
+        return self._spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def keep_last(self) -> str:
+        """Leave the table written last in place; returns its path."""
+        return self._paths.pop()
 
     def __exit__(self, *exc) -> None:
         jvm = self._spark.sparkContext._jvm

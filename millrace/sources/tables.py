@@ -47,6 +47,10 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
+class OverwriteError(RuntimeError):
+    """A table could not be replaced once its old rows were gone; names where all new rows are."""
+
+
 def _shape(schema: T.StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
@@ -94,10 +98,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     """Replace a table's rows; returns rows written.
 
     With ``replace_schema=False`` an existing table's schema is enforced.  An
-    existing table is only touched once the new rows are complete in the shared
-    checkpoint folder: a plan that fails leaves the old rows, and a plan may
-    read the table it replaces.  With ``dynamic_partitions`` only the
-    partitions present in the batch are replaced; Spark stages those itself.
+    existing table is only touched once the new rows are complete, in the same
+    partition folders, in the shared checkpoint folder: a plan or a layout that
+    fails leaves the old rows, and a plan may read the table it replaces.
+    Should the last copy fail, the new rows stay there and ``OverwriteError``
+    names the folder.  With ``dynamic_partitions`` only the partitions present
+    in the batch are replaced; Spark stages those itself.
     """
     spark = df.sparkSession
     exists = table_exists(spark, path, fmt)
@@ -105,7 +111,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
         check_same_columns(df.schema, read_table(spark, path, fmt).schema)
     with Scratch(spark) as scratch:
         if exists and not dynamic_partitions:
-            df = scratch.write(df, "overwrite-input")
+            df = scratch.write(df, "overwrite-input", partition_by)
         counted, obs = _counted(df, "overwrite")
         writer = counted.write.format(fmt).mode("overwrite")
         if partition_by:
@@ -114,7 +120,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
             writer = writer.option("partitionOverwriteMode", "dynamic")
         elif replace_schema:
             writer = writer.option("overwriteSchema", "true")
-        writer.save(path)
+        try:
+            writer.save(path)
+        except Exception as error:
+            if exists and not dynamic_partitions:
+                raise OverwriteError(f"{path} is incomplete; its new rows are in {scratch.keep_last()}") from error
+            raise
         return int(obs.get["rows"])
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.functions.formatting import format_decimal
@@ -12,7 +13,7 @@ from millrace.plans.medallion import run_pipeline, to_gold
 from millrace.plans.models import forecast_error_rates
 from millrace.plans.reports import trailing_hour_stats
 from millrace.schemas import RAW, SILVER
-from millrace.sources.tables import SchemaDriftError, overwrite_table, read_table
+from millrace.sources.tables import OverwriteError, SchemaDriftError, overwrite_table, read_table
 from millrace.streaming.jobs import csv_landing_stream
 from tests.support import rows_of, spark_rows
 
@@ -57,6 +58,31 @@ def test_failed_overwrite_keeps_the_old_table(spark, scratch_dir):
     assert read_table(spark, path).count() == 10
 
 
+def test_unwritable_partition_keeps_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/kept-partitions"
+    rows = spark.range(10).withColumn("site", F.lit("north"))
+    overwrite_table(rows, path, partition_by=["site"])
+    with pytest.raises(Exception):  # no file system takes a folder name this long
+        overwrite_table(rows.withColumn("site", F.repeat(F.lit("x"), 5_000)), path, partition_by=["site"])
+    assert read_table(spark, path).count() == 10
+
+
+def test_failed_last_copy_names_the_new_rows(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/copied"
+    overwrite_table(spark.range(10), path)
+    saved = DataFrameWriter.save
+
+    def fails(writer, target=None, **options):
+        if target == path:
+            raise OSError("disk full")
+        return saved(writer, target, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", fails)
+    with pytest.raises(OverwriteError) as error:
+        overwrite_table(spark.range(7), path)
+    assert spark.read.parquet(str(error.value).rsplit(" ", 1)[1]).count() == 7
+
+
 def test_backfill_drops_a_day_that_vanished(spark, scratch_dir):
     path = f"{scratch_dir}/backfill"
     rows = [("M", DAY + dt.timedelta(days=d), 70.0, 1.0, 5.0, "OK", DAY, "f") for d in range(3)]
