@@ -96,6 +96,24 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
         "_seq_local", "_seq_nlocal", "_seq_offset", "_seq_noffset", "_seq_last", _BUCKET)
 
 
+def recent_values(df: DataFrame, keys: list[str], order: list[str], value: str, count: int,
+                  name: str, unit: str = "day") -> DataFrame:
+    """Add ``name``: the key's last ``count`` non-NULL values of ``value`` up to and including this row, oldest first."""
+    def last(values: Column) -> Column:
+        return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), F.lit(count))
+
+    upto = _local(keys, order).rowsBetween(1 - count, Window.currentRow)
+    data = _with_bucket(df, order[0], unit).withColumn("_seq_recent", F.collect_list(value).over(upto)).withColumn(
+        "_seq_last", _is_last(keys, order))
+    # Each bucket has a row, so the buckets before it hold enough of them.
+    before = _across(keys).rowsBetween(-count, -1)
+    carried = data.where("_seq_last").select(
+        *keys, _BUCKET, last(F.flatten(F.collect_list("_seq_recent").over(before))).alias("_seq_carry"))
+    both = F.concat(F.col("_seq_carry"), F.col("_seq_recent"))
+    return data.join(carried, keys + [_BUCKET], "left").withColumn(name, last(both)).drop(
+        "_seq_recent", "_seq_last", "_seq_carry", _BUCKET)
+
+
 def sessions(df: DataFrame, keys: list[str], time_col: str, max_gap_seconds: float,
              name: str = "session_no", unit: str = "day") -> DataFrame:
     """Number each key's rows into sessions: a gap above ``max_gap_seconds`` starts a new one."""

@@ -188,28 +188,36 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_groups(spark: SparkSession, gold_path: str, fresh: DataFrame,
-                    touched_groups: DataFrame) -> int:
-    """Rewrite the day partitions holding ``touched_groups`` with ``fresh`` rows for them."""
-    fresh = fresh.select(*GOLD_COLUMNS).withColumn(GOLD_PARTITION, F.to_date("hour"))
+                   touched_groups: DataFrame, columns: list[str] = GOLD_COLUMNS) -> int:
+    """Rewrite the day partitions holding ``touched_groups`` with ``fresh`` rows for them.
+
+    Any table with a row per machine and hour will do, given its ``columns``.
+    """
+    fresh = fresh.select(*columns).withColumn(GOLD_PARTITION, F.to_date("hour"))
     groups = touched_groups.select("machine_id", "hour").distinct()
     days = groups.select(F.to_date("hour").alias(GOLD_PARTITION)).distinct()
     stored = read_table(spark, gold_path)
     in_days = stored.join(days, stored[GOLD_PARTITION].eqNullSafe(days[GOLD_PARTITION]), "left_semi")
     untouched = in_days.join(groups, (in_days["machine_id"] == groups["machine_id"])
                              & in_days["hour"].eqNullSafe(groups["hour"]), "left_anti")
-    merged = untouched.select(*GOLD_COLUMNS, GOLD_PARTITION).unionByName(fresh)
+    merged = untouched.select(*columns, GOLD_PARTITION).unionByName(fresh)
     return replace_partitions(merged, days, gold_path, GOLD_PARTITION)
 
 
+def touched_hours(silver: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (machine, hour) groups that ``new_rows`` fell into, and all silver rows in them."""
+    touched = new_rows.select("machine_id", F.date_trunc("hour", "timestamp").alias("hour")).distinct()
+    rows = silver.withColumn("_hour", F.date_trunc("hour", "timestamp"))
+    return touched, rows.join(
+        touched, (rows["machine_id"] == touched["machine_id"])
+        & rows["_hour"].eqNullSafe(touched["hour"]), "left_semi").drop("_hour")
+
+
 def refresh_gold(spark: SparkSession, gold_path: str, silver: DataFrame, new_rows: DataFrame,
                  at: Instant) -> int:
     """Recompute only the (machine, hour) groups that merged rows fell into."""
-    touched = new_rows.select("machine_id", F.date_trunc("hour", "timestamp").alias("hour")).distinct()
-    in_touched = silver.withColumn("_hour", F.date_trunc("hour", "timestamp"))
-    in_touched = in_touched.join(
-        touched, (in_touched["machine_id"] == touched["machine_id"])
-        & in_touched["_hour"].eqNullSafe(touched["hour"]), "left_semi").drop("_hour")
-    return replace_groups(spark, gold_path, to_gold(in_touched, at=at), touched)
+    touched, rows = touched_hours(silver, new_rows)
+    return replace_groups(spark, gold_path, to_gold(rows, at=at), touched)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from millrace.plans.incremental_sql import SILVER_UPSERT_SQL
 from millrace.plans.params import LANDING_END, SNAPSHOT_START
 from millrace.plans.sql_parts import gold_select, machines_cte, trimmed, ts, utc
 
-_REPAIRS = f"""{machines_cte()},
+LOGGED_REPAIRS = f"""{machines_cte()},
 r AS (SELECT DISTINCT upper({trimmed('machine_id')}) AS machine_id, {utc('opened_at')} AS opened
       FROM service_orders
       WHERE upper({trimmed('kind')}) = 'REPAIR' AND upper({trimmed('machine_id')}) IN (SELECT machine_id FROM m))"""
 
 REPAIR_WARNING_SCORECARD_SQL = f"""
-WITH upserted AS ({SILVER_UPSERT_SQL}), g AS ({gold_select('upserted', None)}), {_REPAIRS},
+WITH upserted AS ({SILVER_UPSERT_SQL}), g AS ({gold_select('upserted', None)}), {LOGGED_REPAIRS},
 h AS (SELECT machine_id, hour + INTERVAL 1 HOUR AS ended, anomaly_flag
       FROM g WHERE hour IS NOT NULL AND machine_id IN (SELECT machine_id FROM m)),
 p AS (SELECT r.machine_id, r.opened, count(h.ended) AS hours, min(h.ended) FILTER (h.anomaly_flag) AS warned_at
@@ -30,7 +30,7 @@ FROM (SELECT DISTINCT model FROM m) k
 LEFT JOIN pm ON pm.model IS NOT DISTINCT FROM k.model LEFT JOIN wm ON wm.model IS NOT DISTINCT FROM k.model"""
 
 REPAIR_FREE_SURVIVAL_SQL = f"""
-WITH {_REPAIRS},
+WITH {LOGGED_REPAIRS},
 w AS (SELECT machine_id, model, greatest({ts(SNAPSHOT_START)}, installed_at) AS begun,
              least({ts(LANDING_END)}, retired_at) AS ended FROM m),
 b AS (SELECT machine_id, model, begun, ended FROM w WHERE begun < ended
