@@ -1,12 +1,15 @@
 """Sharding documents so that equal ones share a shard and shards stay even.
 
-Balanced label propagation: every document starts in a shard chosen by hash,
-and the copies of a text take over the shard of its first document.  Groups of
-copies then move as a whole from shards that are too full to shards with room.
-How many of each size move is worked out from counts, the largest first, so
-one round settles all moves.  A group is torn only if no shard has room for it
-at its turn; besides groups larger than a shard, these are fewer than the
-shards.  Documents without copies fill the shards up to equal counts.
+Balanced label propagation: every document starts in a shard chosen by hash.
+Round by round, the documents of a text move to the shard that most of them
+are in already.  Quotas limit the moves into a shard to its room and to what
+leaves it in the same round; a text moves as a whole or waits.  Rounds end once
+no link is cut any more or quotas block the rest.
+
+What quotas block is settled from counts, the largest groups first: a group is
+torn only if no shard has room for it at its turn; besides groups larger than a
+shard, these are fewer than the shards.  Documents without copies fill the
+shards up to equal counts.
 """
 
 from __future__ import annotations
@@ -19,6 +22,55 @@ from millrace.session import Scratch, materialise
 from millrace.sources.inputs import load
 
 SHARDS = 8
+MAX_ROUNDS = 8
+
+
+def accepted_shares(flows: dict[tuple[int, int], int], load: list[int], quota: list[int]) -> list[float]:
+    """Share of the moves into each shard that keeps all shards within their quotas.
+
+    ``flows`` has the rows that want to move from one shard to another.  Less
+    movement into one shard also leaves less room where those rows stay, so
+    the shares fall until they agree.
+    """
+    shards = range(len(quota))
+    wanted = [sum(n for (_, to), n in flows.items() if to == k) for k in shards]
+    share = [1.0] * len(quota)
+    for _ in range(100):
+        leaves = [sum(n * share[to] for (origin, to), n in flows.items() if origin == k) for k in shards]
+        share = [min(share[k], max(0.0, quota[k] - load[k] + leaves[k]) / wanted[k]) if wanted[k] else 1.0 for k in shards]
+    return share
+
+
+def propagate_labels(parts: DataFrame, quota: list[int], scratch: Scratch, rounds: int = MAX_ROUNDS) -> tuple[DataFrame, list[int]]:
+    """Gather groups of linked rows in common shards, round by round.
+
+    ``parts`` has the ``n`` rows of each group ``leader`` in each ``shard``.
+    Returns it after the last round, and how many rows lay outside their
+    group's main shard at the start of each round.  Groups larger than a
+    shard stay spread.
+    """
+    cut: list[int] = []
+    full: list[int] = []
+    for turn in range(rounds):
+        tie = F.xxhash64("leader", "shard", F.lit(turn))
+        best = F.max_by("shard", F.struct(~F.col("shard").isin(full), "n", tie))
+        wanted = parts.groupBy("leader").agg(best.alias("target"), F.sum("n").alias("whole"), F.max("n").alias("most"))
+        moves = scratch.write(parts.join(wanted.where(F.col("whole") <= min(quota)), "leader", "left"), "moves")
+        # At most one row for each pair of shards.
+        found = moves.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()
+        apart = moves.where("target is not null").groupBy("leader").agg((F.first("whole") - F.first("most")).alias("n"))
+        cut.append(apart.agg(F.sum("n").alias("n")).first()["n"] or 0)
+        if not cut[-1] or len(cut) > 2 and cut[-1] == cut[-3]:
+            break
+        load = [sum(r["n"] for r in found if r["shard"] == k) for k in range(len(quota))]
+        flows = {(r["shard"], r["target"]): r["n"] for r in found if r["target"] not in (None, r["shard"])}
+        share = accepted_shares(flows, load, quota)
+        full = [k for k, accepted in enumerate(share) if accepted < 0.01]
+        draw = F.pmod(F.xxhash64(F.lit(turn), "leader"), F.lit(1_000_000)) / 1_000_000
+        moved = F.when(draw < F.element_at(F.array(*map(F.lit, share)), F.col("target") + 1), F.col("target"))
+        parts = scratch.write(moves.select("leader", F.coalesce(moved, "shard").alias("shard"), "n")
+                              .groupBy("leader", "shard").agg(F.sum("n").alias("n")), "parts")
+    return parts, cut
 
 
 def plan_moves(groups: dict[tuple[int, int], int], quota: list[int]) -> list[tuple[int, int, int, int, int]]:
@@ -48,13 +100,15 @@ def plan_moves(groups: dict[tuple[int, int], int], quota: list[int]) -> list[tup
     return moves
 
 
-def propagate(groups: DataFrame, quota: list[int], scratch: Scratch) -> DataFrame:
+def settle(groups: DataFrame, parts: DataFrame, quota: list[int], scratch: Scratch) -> DataFrame:
     """Adds ``shard`` and ``whole`` to ``groups`` (``leader``, ``n`` members; other columns stay).
 
-    The groups marked ``whole`` fit into their shards together.
+    A group goes to the shard that has most of its ``parts``, or to another
+    one with room.  The groups marked ``whole`` fit into their shards together.
     """
     shards = len(quota)
-    start = scratch.write(groups.withColumn("shard", F.pmod(F.xxhash64("leader"), F.lit(shards)).cast("int")), "groups")
+    main = parts.groupBy("leader").agg(F.max_by("shard", F.struct("n", "shard")).alias("shard"))
+    start = scratch.write(groups.join(main, "leader"), "groups")
     counts = start.groupBy("n", "shard").agg(F.count(F.lit(1)).alias("groups")).collect()
     moves = plan_moves({(r["n"], r["shard"]): r["groups"] for r in counts}, quota)
     half = bucket_count(sum(r["groups"] for r in counts))
@@ -82,13 +136,18 @@ def shard_evenly(rows: DataFrame, groups: DataFrame, same: list[str], shards: in
     total = rows.count()
     quota = [total // shards + (k < total % shards) for k in range(shards)]
     with Scratch(rows.sparkSession) as scratch:
-        placed = scratch.write(propagate(groups, quota, scratch).drop("leader", "n"), "placed")
+        groups = scratch.write(groups, "copies")
+        by_hash = F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")
+        parts = scratch.write(rows.join(groups.drop("n"), same).groupBy("leader", by_hash.alias("shard"))
+                              .agg(F.count(F.lit(1)).alias("n")), "parts")
+        parts, _ = propagate_labels(parts, quota, scratch)
+        placed = scratch.write(settle(groups, parts, quota, scratch).drop("leader", "n"), "placed")
         part = bucket_count(total)
         # Whole groups come first in a shard, then torn ones, so that the rows beyond its quota are never of a whole group.
         order = F.when(F.col("whole"), 0).when(~F.col("whole"), 1).otherwise(2)
         start = (rows.join(placed, same, "left")
                  .withColumn("bucket", F.pmod(F.xxhash64("row_id", F.lit("bucket")), F.lit(part)) + order * part)
-                 .withColumn("shard", F.coalesce("shard", F.pmod(F.xxhash64("row_id"), F.lit(shards)).cast("int")))
+                 .withColumn("shard", F.coalesce("shard", by_hash))
                  .withColumn("one", F.lit(1)).drop("whole"))
         numbered = materialise(running_total(start, "shard", "bucket", ["row_id"], "one", "slot").drop("bucket", "one"),
                                "numbered")
