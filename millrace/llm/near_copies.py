@@ -38,8 +38,10 @@ HASHES_PER_HALF = 4
 #: Shingles and sets, at most about, in a block of sets that are compared at once.
 BLOCK_SHINGLES = 100_000
 BLOCK_SETS = 2_000
-#: Bits of the filter that finds the rows to compare; its size does not depend on the data.
-FILTER_BITS = 1 << 24
+#: Bits for each row that the filter has to find, and its smallest and largest size in bits.  Beyond 67 million
+#: rows it lets more others pass, which the join drops.
+BITS_PER_ROW = 16
+FILTER_BITS = (1 << 20, 1 << 30)
 
 
 class SetKeys:
@@ -132,6 +134,8 @@ def _compare(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarr
         part = np.zeros((n, min(width, int(column[-1]) + 1 - start)), np.float32)
         part[owner[low:high], column[low:high] - start] = 1
         common += part @ part.T
+    # Counts are exact in single precision, their hundredfold need not be.
+    common = common.astype(np.float64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     # Breadth-first search from each unseen set; every set joins its search's first one.
     unseen = np.ones(n, bool)
@@ -149,11 +153,15 @@ def _compare(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
-    """Bit map of ``row_hash`` modulo ``FILTER_BITS``: it has a 1 for every hash given, and few others."""
-    at = F.pmod("row_hash", F.lit(FILTER_BITS))
+    """Bit map of ``row_hash`` modulo its size: it has a 1 for every hash given, and few others."""
+    size = FILTER_BITS[0]
+    rows = hashes.count()
+    while size < min(BITS_PER_ROW * rows, FILTER_BITS[1]):
+        size *= 2
+    at = F.pmod("row_hash", F.lit(size))
     words = (hashes.groupBy(F.shiftright(at, 5).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row_hash, {FILTER_BITS}) & 31 as int))")).alias("bits")).toArrow())
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row_hash, {size}) & 31 as int))")).alias("bits")).toArrow())
+    out = np.zeros(size // 32, np.uint32)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out
 
@@ -176,7 +184,7 @@ def _links(docs: DataFrame, members: DataFrame, percent: int, scratch: Scratch)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = SetKeys()
         for batch in batches:
-            at = batch.column(0).to_numpy() % FILTER_BITS
+            at = batch.column(0).to_numpy() % (32 * len(wanted.value))
             batch = batch.filter(pa.array((wanted.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)))
             found = [keys.shingles(text).tobytes() for text in texts_as_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row_hash", "shingles"])

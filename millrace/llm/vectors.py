@@ -111,7 +111,8 @@ def _links(units: DataFrame, least: float, scratch: Scratch) -> DataFrame:
     wanted = min(MAX_PIVOTS, max(1, total // BLOCK_VECTORS))
     chosen = units.orderBy(F.xxhash64("node"), "node").limit(wanted).select("unit").toArrow()["unit"]
     pivots = _matrix(chosen) if total else np.zeros((1, 1))
-    gaps = np.sqrt(np.maximum(0, ((pivots[:, None, :] - pivots[None]) ** 2).sum(2)))
+    # The distance of two unit vectors follows from their product.
+    gaps = np.sqrt(np.maximum(0, 2 - 2 * (pivots @ pivots.T)))
     reach = np.sqrt(2 - 2 * least) + 1e-9
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
