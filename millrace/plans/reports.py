@@ -10,7 +10,7 @@ tasks by day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import is_finite
@@ -389,21 +389,20 @@ def uptime_by_day(readings: DataFrame, machines: DataFrame, factor: float = 2.0)
     it spans.  Time before the first and after the last reading is not
     counted.
     """
-    paired = previous_row(_timed(readings), ["machine_id"], ["timestamp"], []).where(
-        F.col("prev_timestamp").isNotNull()).join(machines.select("machine_id", "interval_ms"), "machine_id")
-    gap_us = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    outage = gap_us > F.lit(factor) * F.col("interval_ms") * F.lit(1000)
-    spans = paired.select("machine_id", F.col("prev_timestamp").alias("t0"),
-                          F.col("timestamp").alias("t1"), outage.alias("outage"))
-    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("t0"), F.to_date("t1"))))
+    start, end = F.unix_micros("prev_timestamp"), F.unix_micros("timestamp")
+    spans = (previous_row(_timed(readings), ["machine_id"], ["timestamp"], []).where(F.col("prev_timestamp").isNotNull())
+             .withColumn("day", F.explode(F.sequence(F.to_date("prev_timestamp"), F.to_date("timestamp")))))
     day_start = F.unix_micros(F.col("day").cast("timestamp"))
-    lo = F.greatest(F.unix_micros("t0"), day_start)
-    hi = F.least(F.unix_micros("t1"), day_start + F.lit(86_400_000_000))
-    secs = F.greatest(hi - lo, F.lit(0)) / F.lit(1_000_000.0)
-    pieces = days.select("machine_id", "day", "outage", secs.alias("secs"))
-    out = pieces.groupBy("machine_id", "day").agg(
-        F.sum(F.when(~F.col("outage"), F.col("secs")).otherwise(0.0)).alias("reporting_seconds"),
-        F.sum(F.when(F.col("outage"), F.col("secs")).otherwise(0.0)).alias("outage_seconds"))
+    inside = F.greatest(F.least(end, day_start + F.lit(86_400_000_000)) - F.greatest(start, day_start), F.lit(0))
+    # A machine's gaps have few lengths, so summing by length leaves little to join with the registry.
+    lengths = spans.groupBy("machine_id", "day", (end - start).alias("gap")).agg(F.sum(inside).alias("inside"))
+    outage = F.col("gap") > F.lit(factor) * F.col("interval_ms") * F.lit(1000)
+
+    def seconds(counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col("inside")).otherwise(0)) / 1e6
+
+    out = lengths.join(machines.select("machine_id", "interval_ms"), "machine_id").groupBy("machine_id", "day").agg(
+        seconds(~outage).alias("reporting_seconds"), seconds(outage).alias("outage_seconds"))
     total = F.col("reporting_seconds") + F.col("outage_seconds")
     return out.withColumn("uptime", F.when(total > 0, F.col("reporting_seconds") / total))
 
