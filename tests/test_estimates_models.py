@@ -1,5 +1,6 @@
 """Sketch estimates within their stated bounds; models reach their defining properties."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -95,3 +96,29 @@ def test_error_risk_ranks_held_out_hours(spark):
     scored = models.error_risk_classifier(spark, data_dir("sf0.01"))
     auc = models.ranking_auc(scored, "p_error_next_hour", "actual_error")
     assert auc > 0.6
+
+
+def test_planted_shift_is_found(spark):
+    random = np.random.default_rng(6)
+    # Invented hourly readings: machine A jumps by ten degrees at hour 60, machine B stays level.
+    rows = [(m, dt.datetime(2026, 1, 1) + dt.timedelta(hours=h), float(70 + random.normal() + 10 * (m == "A" and h >= 60)), 2.0)
+            for m in "AB" for h in range(120)]
+    table = spark.createDataFrame(rows, "machine_id string, timestamp timestamp, temperature_celsius double, vibration_ms2 double")
+    found = models.change_points(table, threshold=8.0).collect()
+    assert [(r["machine_id"], r["metric"]) for r in found] == [("A", "temperature")]
+    assert abs(found[0]["change_at"] - dt.datetime(2026, 1, 3, 12)) <= dt.timedelta(hours=1)
+    assert 8 < found[0]["shift"] < 12
+
+
+def test_planted_anomaly_scores_highest(spark):
+    random = np.random.default_rng(8)
+    # Invented: vibration follows temperature; one reading breaks that rule with ordinary single values.
+    t = random.normal(70, 5, 500)
+    rows = [("M", dt.datetime(2026, 1, 1) + dt.timedelta(minutes=k), float(a), float(a / 20 + random.normal(0, 0.02)),
+             float(random.normal(5, 0.1))) for k, a in enumerate(t)]
+    rows.append(("M", dt.datetime(2026, 1, 2), 78.0, 3.1, 5.0))
+    table = spark.createDataFrame(rows, "machine_id string, timestamp timestamp, temperature_celsius double, "
+                                        "vibration_ms2 double, pressure_bar double")
+    machines = spark.createDataFrame([("M", "X-1")], "machine_id string, model string")
+    found = models.family_anomalies(table, machines).orderBy(F.desc("score")).collect()
+    assert found[0]["timestamp"] == dt.datetime(2026, 1, 2) and found[0]["score"] > 3 * found[1]["score"]

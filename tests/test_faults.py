@@ -64,6 +64,10 @@ def test_chain_shape(spark):
     originals = chain.where("copy_no = 0").select("machine_id", "timestamp", "pressure_bar", "status",
                                                   "source_file")
     assert originals.exceptAll(cur.select(*originals.columns)).count() == 0
+    hot = "temperature_celsius = 200.0"
+    # Outliers come last, so they outnumber the readings that already had the value and were not blanked.
+    planted = chain.where(hot).count() - cur.where(hot).count()
+    assert 0.5 * sample_size(n, fraction=0.002) <= planted <= sample_size(n, fraction=0.002) + 1
 
 
 def test_stress_test_loses_blanked_keys(spark):
