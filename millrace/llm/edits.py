@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from millrace.llm.tokens import TextEncoder, shared_encoder
 
 LEAF_CHARS = 120
+#: A leaf that edits have made longer than this is cut anew, so that the next edit in it stays cheap.
+LONGEST_LEAF = 8 * LEAF_CHARS
 _CUT = re.compile(r" (?=\S)")
 
 
@@ -43,14 +45,16 @@ class TokenTree:
     def __init__(self, text: str, encoder: TextEncoder):
         self._encoder = encoder
         self.encoded = 0
-        self._build(text)
-
-    def _build(self, text: str) -> None:
-        self._leaves = leaves(text)
-        self._size = 1 << (len(self._leaves) - 1).bit_length()
-        self._chars, self._tokens = [0] * (2 * self._size), [0] * (2 * self._size)
-        for k, leaf in enumerate(self._leaves):
-            self._chars[self._size + k], self._tokens[self._size + k] = len(leaf), self._count(leaf)
+        parts = leaves(text)
+        self._build(parts, [self._count(part) for part in parts])
+
+    def _build(self, parts: list[str], tokens: list[int]) -> None:
+        """Sums over ``parts``, whose token counts are known."""
+        self._leaves = parts
+        self._size = 1 << (len(parts) - 1).bit_length()
+        empty = [0] * (self._size - len(parts))
+        self._chars = [0] * self._size + [len(part) for part in parts] + empty
+        self._tokens = [0] * self._size + tokens + empty
         for node in range(self._size - 1, 0, -1):
             self._add_up(node)
 
@@ -104,11 +108,16 @@ class TokenTree:
             begins -= len(self._leaves[first])
         old = "".join(self._leaves[first: last + 1])
         changed = old[:start - begins] + new + old[end - begins:]
+        parts = leaves(changed) if len(changed) > LONGEST_LEAF else [changed]
+        if len(parts) > 1:
+            known = self._tokens[self._size: self._size + len(self._leaves)]
+            self.encoded += len(changed)
+            self._build(self._leaves[:first] + parts + self._leaves[last + 1:],
+                        known[:first] + [self._count(part) for part in parts] + known[last + 1:])
+            return
         self._set(first, changed)
         for leaf in range(first + 1, last + 1):
             self._set(leaf, "")
-        if len(changed) > 8 * LEAF_CHARS and len(changed) > 2 * len(old):
-            self._build(self.text)
 
 
 def counts_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -123,7 +132,7 @@ def counts_after_edits(docs: DataFrame, edits: DataFrame, tokenizer: str | None
 
     Null texts are empty and null replacements delete.  Edits with a null
     position, or of ids that ``docs`` lacks, do nothing.  Rows that share an id
-    get the same edits; other columns are ignored.
+    get the same edits; other columns are ignored; an empty table gives no rows.
     """
     steps = (edits.where("doc_id is not null and start is not null and length is not null").groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct(
