@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.time import time_bucket
@@ -29,6 +29,16 @@ _LOCAL_SCHEMA = ("machine_id string, timestamp timestamp, temperature_celsius do
 _CARRY_SCHEMA = "machine_id string, _chunk timestamp, _carry double"
 
 
+def _infinite_part(x: np.ndarray) -> np.ndarray:
+    """What infinite values add to every average from their place on; 0 before the first one."""
+    up, down = (np.maximum.accumulate(x == limit) for limit in (np.inf, -np.inf))
+    return np.select([up & down, up, down], [np.nan, np.inf, -np.inf], 0.0)
+
+
+def _is_infinite(c: Column) -> Column:
+    return F.abs(c) == F.lit(float("inf"))
+
+
 def ewma(readings: DataFrame, value: str = "temperature_celsius", alpha: float = 0.2,
          unit: str = "week") -> DataFrame:
     """Per machine in time order: the EWMA of ``value`` (first value starts the average)."""
@@ -39,14 +49,16 @@ def ewma(readings: DataFrame, value: str = "temperature_celsius", alpha: float =
     def local(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp", kind="stable")
         x = pdf["temperature_celsius"].to_numpy(dtype=float)
-        pdf["_local"] = pd.Series(x).ewm(alpha=alpha, adjust=False).mean().to_numpy()
+        finite = np.where(np.isinf(x), 0.0, x)
+        pdf["_local"] = pd.Series(finite).ewm(alpha=alpha, adjust=False).mean().to_numpy() + _infinite_part(x)
         pdf["_pos"] = np.arange(1, len(x) + 1, dtype=np.int64)
         return pdf[["machine_id", "timestamp", "temperature_celsius", "_chunk", "_local", "_pos"]]
 
     partial = rows.groupBy("machine_id", "_chunk").applyInPandas(local, _LOCAL_SCHEMA)
     summary = partial.groupBy("machine_id", "_chunk").agg(
         F.max_by("_local", "_pos").alias("_last"),
-        F.min_by("temperature_celsius", "_pos").alias("_first"),
+        F.min_by(F.when(_is_infinite(F.col("temperature_celsius")), 0.0).otherwise(F.col("temperature_celsius")),
+                 "_pos").alias("_first"),
         F.max("_pos").alias("_m"))
 
     def carry(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -56,13 +68,14 @@ def ewma(readings: DataFrame, value: str = "temperature_celsius", alpha: float =
         for last, first, m in zip(pdf["_last"], pdf["_first"], pdf["_m"]):
             start = first if prev is None else prev
             carried.append(start)
-            prev = last + decay ** m * (start - first)
+            prev = last + (start if np.isinf(start) else decay ** m * (start - first))
         pdf["_carry"] = carried
         return pdf[["machine_id", "_chunk", "_carry"]]
 
     carries = summary.groupBy("machine_id").applyInPandas(carry, _CARRY_SCHEMA)
     joined = partial.join(carries, ["machine_id", "_chunk"])
-    correction = F.pow(F.lit(decay), F.col("_pos")) * (F.col("_carry") - F.col("_first"))
+    correction = F.when(_is_infinite(F.col("_carry")), F.col("_carry")).otherwise(
+        F.pow(F.lit(decay), F.col("_pos")) * (F.col("_carry") - F.col("_first")))
     firsts = summary.select("machine_id", "_chunk", "_first")
     return joined.join(firsts, ["machine_id", "_chunk"]).select(
         "machine_id", "timestamp", "temperature_celsius",

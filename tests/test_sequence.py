@@ -1,6 +1,7 @@
 """Segmented time-order scans equal plain per-key windows on built rows."""
 
 import datetime as dt
+import math
 
 import pandas as pd
 from pyspark.sql import Window
@@ -51,3 +52,12 @@ def test_ewma_matches_pandas(spark):
         assert len(want) == len(have)
         assert all(abs(a - b) <= 1e-9 * max(1.0, abs(a)) for a, b in zip(want, have))
         assert isinstance(pd.Series(have).iloc[0], float)
+
+
+def test_average_stays_infinite_after_an_infinite_value(spark):
+    # Invented: three weeks of readings, an infinite one in the first.
+    values = [1.0] * 5 + [math.inf] + [2.0] * 14
+    rows = [("M", dt.datetime(2026, 1, 5) + dt.timedelta(days=k), v) for k, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "machine_id string, timestamp timestamp, temperature_celsius double")
+    found = [r["ewma"] for r in ewma(table).orderBy("timestamp").collect()]
+    assert found[:5] == [1.0] * 5 and found[5:] == [math.inf] * 15
