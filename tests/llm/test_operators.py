@@ -287,14 +287,37 @@ def test_licence_families(spark, nothing):
     assert licences.licence_scan(nothing).count() == 0
 
 
-def test_line_with_two_licences(spark):
-    # Invented notices.
-    lines = {1: ("under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT"]),
-             2: ("Released under the MIT License or licensed under the GNU General Public License, version 3", ["MIT", "GPL"])}
-    table = spark.createDataFrame([(i, f"{_text(30)}\n{line}.\n{_text(20)}") for i, (line, _) in lines.items()]
-                                  + [(10 + k, _text(60)) for k in range(40)], "doc_id long, text string")
-    got = {r["doc_id"]: r["licences"] for r in licences.licence_scan(table).where("size(licences) > 0").collect()}
-    assert got == {i: families for i, (_, families) in lines.items()}
+def test_licences_in_odd_notices(spark):
+    # Made-up notices: two in a line, wrapped, in a comment, denied, of no known family, at the end of a very long text.
+    gpl = "licensed under the GNU General Public License, version 3"
+    cases = [
+        ("under the Apache License, Version 2.0 or the MIT License.", ["Apache-2.0", "MIT"]),
+        (f"Released under the MIT License or {gpl}.", ["MIT", "GPL"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not "
+         "distributed with this\nfile, ask for one.", ["MPL-2.0"]),
+        ("/*\n * Licensed under the Apache License,\n * Version 2.0 (the License); you may not use this file\n */", ["Apache-2.0"]),
+        ("under the terms of the GNU Affero General Public License as published by the\nFree Software Foundation", ["AGPL"]),
+        (f"This work is not {gpl}.", []),
+        ("This is not under the Apache License, Version 2.0 but released under the MIT License.", ["MIT"]),
+        ("Released under the terms of the Artistic License 2.0.", []),
+        (f"{_text(20_000)}\n{gpl}", ["GPL"])]
+    table = spark.createDataFrame(
+        [(k, f"{_text(30)}\n\n{notice}\n\n{_text(20)}", "x") for k, (notice, _) in enumerate(cases)]
+        + [(100 + k, _text(60), None) for k in range(40)], "doc_id long, text string, licences string")
+    got = {r["doc_id"]: r for r in licences.licence_scan(table).collect()}
+    assert [got[k]["licences"] for k in range(len(cases))] == [families for _, families in cases]
+    assert [k for k, row in got.items() if row["unconfirmed"]] == [5, 7]
+    assert not any(row["licences"] for k, row in got.items() if k >= 100)
+
+
+def test_windows_hold_every_notice_as_a_whole():
+    sizes = np.array([1, 31, 32, 33, 64, 65, 96, 97, 1_000])
+    start, end, paragraph = licences._bounds(sizes)
+    last = np.cumsum(sizes)
+    for k, size in enumerate(sizes.tolist()):
+        own = [(int(a), int(b)) for a, b, p in zip(start - last[k] + size, end - last[k] + size, paragraph) if p == k]
+        for at in range(max(1, size - licences.STEP + 1)):
+            assert any(a <= at and min(size, at + licences.STEP) <= b <= size for a, b in own)
 
 
 def test_components_of_chains_and_stars(spark):
