@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.parsing import (
     is_blank,
     is_finite,
+    is_finite_measure,
     measure_parse_kind,
     parse_measure,
     parse_timestamp,
@@ -257,7 +258,7 @@ def silver_key_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validation_reason(df: DataFrame) -> DataFrame:
     """Add ``reason`` (first failed check, NULL when valid) and ``quarantined``."""
     def bad_optional(c: str):
-        return F.col(c).isNotNull() & ~F.coalesce(is_finite(parse_measure(c)), F.lit(False))
+        return F.col(c).isNotNull() & ~is_finite_measure(c)
 
     reason = (
         F.when(F.col("machine_id").isNull() | is_blank("machine_id"), "missing_machine_id")

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.formatting import format_decimal, format_timestamp
-from millrace.functions.parsing import is_blank, measure_parse_kind, parse_measure, parse_timestamp
+from millrace.functions.parsing import (
+    is_blank,
+    is_finite,
+    is_finite_measure,
+    measure_parse_kind,
+    parse_measure,
+    parse_timestamp,
+)
 
 MEASURES = [
     ("74.5", 74.5), (" 74.5 ", 74.5), ("\t3\n", 3.0), ("-0.5", -0.5), (".5", 0.5), ("+1.", 1.0),
@@ -76,3 +83,15 @@ def test_format_timestamp(spark):
     df = spark.createDataFrame(rows, "t timestamp")
     got = [r[0] for r in df.select(format_timestamp("t")).collect()]
     assert got == ["2026-01-01T10:05:00", "2026-01-01T10:05:07.250", None]
+
+
+def test_finite_measures(spark):
+    texts = [t for t, _ in MEASURES] + ["1e999", "-1e999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", is_finite_measure("t").alias("text"), is_finite(parse_measure("t")).alias("parsed")).collect()
+    want = {t for t, v in MEASURES if v not in (None, "nan", math.inf, -math.inf)}
+    assert all(r["text"] == r["parsed"] == (r["t"] in want) for r in rows)
+
+
+def test_finite_check_computes_its_argument_once(spark):
+    assert str(is_finite(F.col("measured"))).count("measured") == 1
