@@ -58,19 +58,23 @@ def parse_readings(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def deduplicate(df: DataFrame, keys: list[str], prefer: list[str] | None = None) -> DataFrame:
+def deduplicate(df: DataFrame, keys: list[str], prefer: list[str] | None = None,
+                spread: list[str] | None = None) -> DataFrame:
     """Keep one whole row per key; NULL key values count as equal.
 
     ``prefer`` lists columns that pick the survivor, each descending with
-    NULLs last.  Planned as ``row_number() == 1``, which Spark runs as a
-    partial top-1 before the shuffle and a final one after it.
+    NULLs last.  Rows are spread by key before anything is sorted: copies are
+    few, and sorting each input split first would take memory and spill with
+    the size of the split.  ``spread`` names columns that follow from the keys;
+    rows alike in them then stay in one task.
     """
     if not prefer:
         return df.dropDuplicates(keys)
     order = [F.col(c).desc_nulls_last() for c in prefer if c in df.columns]
-    window = Window.partitionBy(*keys).orderBy(*order)
+    window = Window.partitionBy(*(spread or []), *keys).orderBy(*order)
     return (
-        df.withColumn("_survivor", F.row_number().over(window))
+        df.repartition(*(spread or keys))
+        .withColumn("_survivor", F.row_number().over(window))
         .where(F.col("_survivor") == 1)
         .drop("_survivor")
     )

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.cleaning import deduplicate
 from millrace.plans import medallion, medallion_sql
 from millrace.plans.medallion import run_pipeline, to_bronze, to_gold, to_silver
 from millrace.schemas import RAW_CSV
@@ -127,3 +128,10 @@ CASES = [
 def test_jobs_match_duckdb(spark, data, name, job, sql):
     d = data_dir(data)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_copies_are_sorted_only_after_the_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 9 as k", "id as v")
+    newest = deduplicate(rows, ["k"], ["v"])
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert {tuple(r) for r in newest.collect()} == {(v % 9, v) for v in range(91, 100)}
