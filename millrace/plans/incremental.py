@@ -29,7 +29,15 @@ from millrace.plans.params import BACKFILL_END, BACKFILL_START, RUN_AT, SECOND_R
 from millrace.schemas import BRONZE, GOLD_COLUMNS, MEASURE_COLUMNS, SNAPSHOT_COLUMNS
 from millrace.session import Scratch, fresh_location, materialise, use_utc
 from millrace.sources.inputs import load
-from millrace.sources.tables import append_table, overwrite_table, read_table, replace_partitions, table_exists
+from millrace.sources.tables import (
+    append_table,
+    is_among,
+    overwrite_table,
+    read_table,
+    replace_partitions,
+    table_exists,
+    values_of,
+)
 
 Instant = dt.datetime | str | None
 SILVER_PARTITION = "reading_date"
@@ -86,13 +94,15 @@ def merge_into_silver(spark: SparkSession, path: str, new_rows: DataFrame) -> in
 def replace_readings(spark: SparkSession, path: str, keys: DataFrame, new: DataFrame) -> int:
     """Swap the stored rows of ``keys`` for ``new``, which has rows of these keys only.
 
-    Only the reading dates of ``keys`` are rewritten.  Returns rows written.
+    Only the reading dates of ``keys`` are rewritten, and only keys of dates
+    that the table has are compared with its rows.  Both are read more than
+    once and should be stored tables.  Returns rows written.
     """
     touched = keys.select(F.to_date("timestamp").alias(SILVER_PARTITION)).distinct()
     stored = read_table(spark, path)
-    in_touched = stored.join(touched, stored[SILVER_PARTITION].eqNullSafe(touched[SILVER_PARTITION]),
-                             "left_semi")
-    merged = merge_rows(in_touched, new, keys).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
+    in_touched = stored.where(is_among(SILVER_PARTITION, values_of(touched, SILVER_PARTITION)))
+    known = keys.where(is_among(F.to_date("timestamp"), values_of(stored, SILVER_PARTITION)))
+    merged = merge_rows(in_touched, new, known).withColumn(SILVER_PARTITION, F.to_date("timestamp"))
     return replace_partitions(merged, touched, path, SILVER_PARTITION)
 
 
@@ -196,28 +206,32 @@ def replace_groups(spark: SparkSession, gold_path: str, fresh: DataFrame,
     fresh = fresh.select(*columns).withColumn(GOLD_PARTITION, F.to_date("hour"))
     groups = touched_groups.select("machine_id", "hour").distinct()
     days = groups.select(F.to_date("hour").alias(GOLD_PARTITION)).distinct()
-    stored = read_table(spark, gold_path)
-    in_days = stored.join(days, stored[GOLD_PARTITION].eqNullSafe(days[GOLD_PARTITION]), "left_semi")
+    in_days = read_table(spark, gold_path).where(is_among(GOLD_PARTITION, values_of(days, GOLD_PARTITION)))
     untouched = in_days.join(groups, (in_days["machine_id"] == groups["machine_id"])
                              & in_days["hour"].eqNullSafe(groups["hour"]), "left_anti")
     merged = untouched.select(*columns, GOLD_PARTITION).unionByName(fresh)
     return replace_partitions(merged, days, gold_path, GOLD_PARTITION)
 
 
-def touched_hours(silver: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The (machine, hour) groups that ``new_rows`` fell into, and all silver rows in them."""
+def touched_hours(silver: DataFrame, new_rows: DataFrame,
+                  summarise: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The (machine, hour) groups that ``new_rows`` fell into, and what ``summarise`` makes of silver for them.
+
+    The days that hold them are summarised before the groups are picked, since a
+    machine's hours are far fewer than its readings.
+    """
     touched = new_rows.select("machine_id", F.date_trunc("hour", "timestamp").alias("hour")).distinct()
-    rows = silver.withColumn("_hour", F.date_trunc("hour", "timestamp"))
-    return touched, rows.join(
-        touched, (rows["machine_id"] == touched["machine_id"])
-        & rows["_hour"].eqNullSafe(touched["hour"]), "left_semi").drop("_hour")
+    days = values_of(new_rows.select(F.to_date("timestamp").alias("day")), "day")
+    hours = summarise(silver.where(is_among(F.to_date("timestamp"), days)))
+    return touched, hours.join(touched, (hours["machine_id"] == touched["machine_id"])
+                               & hours["hour"].eqNullSafe(touched["hour"]), "left_semi")
 
 
 def refresh_gold(spark: SparkSession, gold_path: str, silver: DataFrame, new_rows: DataFrame,
                  at: Instant) -> int:
     """Recompute only the (machine, hour) groups that merged rows fell into."""
-    touched, rows = touched_hours(silver, new_rows)
-    return replace_groups(spark, gold_path, to_gold(rows, at=at), touched)
+    touched, fresh = touched_hours(silver, new_rows, lambda rows: to_gold(rows, at=at))
+    return replace_groups(spark, gold_path, fresh, touched)
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +245,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_gold(to_gold(curated, at=RUN_AT), gold_path)
     new_rows = _materialised(cleaned_batch(load(spark, tables_dir, "raw_readings"),
                                            SECOND_RUN_AT))
-    merge_into_silver(spark, silver_path, new_rows)
+    replace_readings(spark, silver_path, new_rows, new_rows)
     refresh_gold(spark, gold_path, read_silver_snapshot(spark, silver_path), new_rows, SECOND_RUN_AT)
     return read_gold(spark, gold_path)
 

@@ -66,7 +66,11 @@ def to_silver(bronze: DataFrame, keys: list[str] | None = None,
     required = required or ["temperature_celsius", "machine_id"]
     prefer = prefer or SURVIVOR_ORDER
     typed = parse_readings(bronze)
-    kept = deduplicate(typed, keys, prefer)
+    spread = None
+    if {"machine_id", "timestamp"} <= set(keys):
+        # The readings of a machine's hour resemble each other, so they take less room together.
+        typed, spread = typed.withColumn("_hour", F.date_trunc("hour", "timestamp")), ["machine_id", "_hour"]
+    kept = deduplicate(typed, keys, prefer, spread)
     filtered = require_not_null(kept, required)
     out = stamp(filtered, "processed_at", at)
     cols = [c for c in SILVER_COLUMNS if c in out.columns]

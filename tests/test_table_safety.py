@@ -13,7 +13,14 @@ from millrace.plans.medallion import run_pipeline, to_gold
 from millrace.plans.models import forecast_error_rates
 from millrace.plans.reports import trailing_hour_stats
 from millrace.schemas import RAW, SILVER
-from millrace.sources.tables import OverwriteError, SchemaDriftError, overwrite_table, read_table
+from millrace.session import Scratch
+from millrace.sources.tables import (
+    OverwriteError,
+    SchemaDriftError,
+    overwrite_table,
+    read_table,
+    replace_partitions,
+)
 from millrace.streaming.jobs import csv_landing_stream
 from tests.support import rows_of, spark_rows
 
@@ -96,6 +103,42 @@ def test_backfill_drops_a_day_that_vanished(spark, scratch_dir):
     assert sorted(r["hour"].day for r in read_gold(spark, path).collect()) == [5, 7]
 
 
+def test_replaced_partitions_are_written_once(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/replaced"
+    overwrite_table(spark.range(12).withColumn("part", F.when(F.col("id") > 2, F.col("id") % 3)), path, partition_by=["part"])
+
+    def second_copy(*_):
+        raise AssertionError("rows were written twice")
+
+    monkeypatch.setattr(Scratch, "write", second_copy)
+    stored = read_table(spark, path).where("part is null or part = 1")
+    assert replace_partitions(stored.where("id > 1"), stored.select("part"), path, "part") == 4
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == list(range(2, 12))
+
+
+def test_null_partition_left_without_rows_goes(spark, scratch_dir):
+    path = f"{scratch_dir}/emptied"
+    overwrite_table(spark.range(12).withColumn("part", F.when(F.col("id") > 2, F.col("id") % 3)), path, partition_by=["part"])
+    stored = read_table(spark, path).where("part is null or part = 1")
+    replace_partitions(stored.where("part = 1"), stored.select("part"), path, "part")
+    assert sorted(r["id"] for r in read_table(spark, path).collect()) == list(range(3, 12))
+
+
+def test_partitioned_writes_need_no_sort(spark, scratch_dir, monkeypatch):
+    path, seen = f"{scratch_dir}/unsorted", []
+    saved = DataFrameWriter.save
+
+    def save(writer, target=None, **options):
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return saved(writer, target, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    overwrite_table(spark.range(200).withColumn("part", F.col("id") % 100), path, partition_by=["part"])
+    assert seen[0] > 1 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert read_table(spark, path).count() == 200
+
+
 def test_trailing_hour_by_brute_force(spark):
     # Made-up times around minute, hour and day edges, with a tie, a NaN and a missing temperature.
     offsets = [0, 0, 59, 60, 61, 3599, 3600, 3601, 3660, 7199, 7200, 86399, 86400, 89999, 90000, 90001]
