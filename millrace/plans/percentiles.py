@@ -18,9 +18,9 @@ from millrace.functions.time import time_bucket
 from millrace.plans.incremental import (
     GOLD_PARTITION,
     cleaned_batch,
-    merge_into_silver,
     read_silver_snapshot,
     replace_groups,
+    replace_readings,
     touched_hours,
     write_silver_snapshot,
 )
@@ -50,8 +50,8 @@ def write_summaries(summaries: DataFrame, path: str) -> int:
 
 def refresh_summaries(spark: SparkSession, path: str, silver: DataFrame, new_rows: DataFrame) -> int:
     """Renew the stored summaries of the machine-hours that ``new_rows`` fell into; returns rows written."""
-    touched, rows = touched_hours(silver, new_rows)
-    return replace_groups(spark, path, temperature_summaries(rows), touched, COLUMNS)
+    touched, fresh = touched_hours(silver, new_rows, temperature_summaries)
+    return replace_groups(spark, path, fresh, touched, COLUMNS)
 
 
 def percentiles_by(summaries: DataFrame, unit: str) -> DataFrame:
@@ -72,6 +72,6 @@ def gold_percentile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_silver_snapshot(december, silver_path)
     write_summaries(temperature_summaries(december), path)
     new_rows = materialise(cleaned_batch(load(spark, tables_dir, "raw_readings"), RUN_AT), "batch")
-    merge_into_silver(spark, silver_path, new_rows)
+    replace_readings(spark, silver_path, new_rows, new_rows)
     refresh_summaries(spark, path, read_silver_snapshot(spark, silver_path), new_rows)
     return reduce(DataFrame.unionByName, [percentiles_by(read_table(spark, path), unit) for unit in ("day", "week")])
