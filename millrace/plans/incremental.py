@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,7 +172,7 @@ def rebuild_silver(spark: SparkSession, path: str, raw: DataFrame, at: Instant)
     with Scratch(spark) as scratch:
         rebuilt = scratch.write(to_silver(to_bronze(raw, at=at), at=at), "rebuilt")
         changes = materialise(silver_changes(read_table(spark, path), rebuilt), "changes")
-        overwrite_table(rebuilt, path)
+        overwrite_table(rebuilt, path, staged=scratch)
     return changes
 
 

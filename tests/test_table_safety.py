@@ -116,6 +116,16 @@ def test_replaced_partitions_are_written_once(spark, scratch_dir, monkeypatch):
     assert sorted(r["id"] for r in read_table(spark, path).collect()) == list(range(2, 12))
 
 
+def test_staged_rows_are_not_copied_again(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/staged"
+    overwrite_table(spark.range(10), path)
+    with Scratch(spark) as scratch:
+        rows = scratch.write(spark.range(3))
+        monkeypatch.setattr(Scratch, "write", lambda *_: pytest.fail("rows were copied again"))
+        assert overwrite_table(rows, path, staged=scratch) == 3
+    assert read_table(spark, path).count() == 3
+
+
 def test_null_partition_left_without_rows_goes(spark, scratch_dir):
     path = f"{scratch_dir}/emptied"
     overwrite_table(spark.range(12).withColumn("part", F.when(F.col("id") > 2, F.col("id") % 3)), path, partition_by=["part"])
