@@ -29,7 +29,7 @@ from millrace.plans.params import RECALLED_FOLDER, RUN_AT, SECOND_RUN_AT
 from millrace.schemas import MEASURE_COLUMNS, SNAPSHOT_COLUMNS
 from millrace.session import Scratch, fresh_location, use_utc
 from millrace.sources.inputs import load
-from millrace.sources.tables import append_table, read_table, replace_partitions
+from millrace.sources.tables import append_table, is_among, read_table, replace_partitions, values_of
 
 BRONZE_PARTITION = "landed_date"
 
@@ -49,7 +49,11 @@ def changed_readings(bronze: DataFrame, silver: DataFrame, recalled: F.Column, a
     keys = scratch.write(
         bronze.where(recalled & F.col("machine_id").isNotNull())
         .select("machine_id", parse_timestamp("timestamp").alias("timestamp")).distinct(), "keys")
-    others = bronze.where(~recalled).withColumn("_read_at", parse_timestamp("timestamp"))
+    # Only readings of these days are compared; no others are shuffled.
+    days = values_of(keys.select(F.to_date("timestamp").alias("day")), "day")
+    silver = silver.where(is_among(F.to_date("timestamp"), days))
+    others = (bronze.where(~recalled).withColumn("_read_at", parse_timestamp("timestamp"))
+              .where(is_among(F.to_date("_read_at"), days)))
     copies = others.join(keys, (others["machine_id"] == keys["machine_id"])
                          & others["_read_at"].eqNullSafe(keys["timestamp"]), "left_semi")
     content = F.struct(*MEASURE_COLUMNS, "status", "source_file")
@@ -78,7 +82,7 @@ def recall_files(spark: SparkSession, bronze_path: str, silver_path: str, gold_p
         refresh_gold(spark, gold_path, merge_rows(silver, back, changed), changed, at)
         replace_readings(spark, silver_path, changed, back)
         days = scratch.write(bronze.where(recalled).select(BRONZE_PARTITION).distinct(), "days")
-        in_days = bronze.join(days, bronze[BRONZE_PARTITION].eqNullSafe(days[BRONZE_PARTITION]), "left_semi")
+        in_days = bronze.where(is_among(BRONZE_PARTITION, values_of(days, BRONZE_PARTITION)))
         replace_partitions(in_days.where(~recalled), days, bronze_path, BRONZE_PARTITION)
 
 
