@@ -230,22 +230,21 @@ def _fit_everywhere(model: AttentionModel, rows: DataFrame,
                         adam.step(inputs[at: at + _WINDOWS_A_STEP], targets[at: at + _WINDOWS_A_STEP], rate)
                     seen += len(place)
             if seen:
-                flat = own.flat().astype(float)
+                flat = own.flat.astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
                                                   pa.array(np.full(len(flat), seen))], ["at", "total", "seen"])
 
         mean = (rows.where(turn == k).select(rows.columns[0]).mapInArrow(learn, "at long, total double, seen long")
                 .groupBy("at").agg((F.sum("total") / F.sum("seen")).alias("mean")).toArrow().sort_by("at"))
         if mean.num_rows:
-            model.take(mean["mean"].to_numpy())
+            model.flat = mean["mean"].to_numpy().astype(np.float32)
     return model
 
 
 def _sums(model: AttentionModel, classes: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each sequence of classes."""
     inputs, targets, place = windows(classes, END)
-    each = np.concatenate([model.log10_probabilities(inputs[k: k + 64], targets[k: k + 64]).ravel()
-                           for k in range(0, len(inputs), 64)])[place]
+    each = model.log10_probabilities(inputs, targets).ravel()[place]
     return np.add.reduceat(each.astype(float), np.cumsum([0, *map(len, classes[:-1])]))
 
 
